@@ -27,8 +27,8 @@ cut AS (
     FROM fact
 )"""
 
-# RFM features, quantile scores, personas and labels.
-_GOLD = _BASE + """,
+# RFM features, quantile scores, personas and labels (ends with the ``gold`` table).
+GOLD_CTES = _BASE + """,
 rfm AS (
     SELECT s.customer_id,
            CAST((epoch_us(c.cutoff_ts) - epoch_us(max(s.invoice_ts))) // 86400000000 AS INTEGER) AS recency,
@@ -172,47 +172,47 @@ SELECT cohort_month,
 ) + """
 FROM retention GROUP BY cohort_month"""
 
-HOLDOUT_ACTIVITY = "WITH" + _GOLD + "\nSELECT * FROM holdout"
+HOLDOUT_ACTIVITY = "WITH" + GOLD_CTES + "\nSELECT * FROM holdout"
 
 WINDOW_SPLIT_SALES = "WITH" + _BASE + """
 SELECT s.customer_id, s.invoice, s.invoice_ts, s.total_price AS amount,
        CASE WHEN s.invoice_ts < c.cutoff_ts THEN 'observation' ELSE 'holdout' END AS "window"
 FROM sales s, cut c"""
 
-RFM_FEATURES = "WITH" + _GOLD + "\nSELECT * FROM rfm"
+RFM_FEATURES = "WITH" + GOLD_CTES + "\nSELECT * FROM rfm"
 
-SEGMENTED = "WITH" + _GOLD + "\nSELECT * FROM segmented"
+SEGMENTED = "WITH" + GOLD_CTES + "\nSELECT * FROM segmented"
 
-GOLD = "WITH" + _GOLD + "\nSELECT * FROM gold"
+GOLD = "WITH" + GOLD_CTES + "\nSELECT * FROM gold"
 
-CUSTOMER_SEGMENTS_SUMMARY = "WITH" + _GOLD + """
+CUSTOMER_SEGMENTS_SUMMARY = "WITH" + GOLD_CTES + """
 SELECT r_score, f_score, count(*) AS customers, min(persona) AS persona
 FROM segmented GROUP BY r_score, f_score"""
 
-LABEL_BALANCE = "WITH" + _GOLD + """
+LABEL_BALANCE = "WITH" + GOLD_CTES + """
 SELECT count(*) AS customers, CAST(coalesce(sum(is_churned), 0) AS BIGINT) AS churned,
        CAST(sum(is_churned) AS DOUBLE) / nullif(count(*), 0) AS churn_rate
 FROM gold"""
 
-PERSONA_DISTRIBUTION = "WITH" + _GOLD + """
+PERSONA_DISTRIBUTION = "WITH" + GOLD_CTES + """
 SELECT persona, count(*) AS customers, 100.0 * count(*) / sum(count(*)) OVER () AS pct
 FROM segmented GROUP BY persona"""
 
-CHURN_BY_PERSONA = "WITH" + _GOLD + """
+CHURN_BY_PERSONA = "WITH" + GOLD_CTES + """
 SELECT persona, count(*) AS customers, CAST(sum(is_churned) AS BIGINT) AS churned,
        CAST(sum(is_churned) AS DOUBLE) / count(*) AS churn_rate
 FROM gold GROUP BY persona"""
 
-MODEL_INPUTS = "WITH" + _GOLD + """
+MODEL_INPUTS = "WITH" + GOLD_CTES + """
 SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score, rfm_score_sum, persona,
        is_churned, holdout_monetary
 FROM gold"""
 
-SPEND_TRAINING_SET = "WITH" + _GOLD + """
+SPEND_TRAINING_SET = "WITH" + GOLD_CTES + """
 SELECT customer_id, holdout_monetary, ln(1 + holdout_monetary) AS log_spend
 FROM gold WHERE holdout_monetary > 0"""
 
-STANDARDIZE_FEATURES = "WITH" + _GOLD + """,
+STANDARDIZE_FEATURES = "WITH" + GOLD_CTES + """,
 stats AS (
     SELECT """ + ",\n           ".join(
     f"avg({c}) AS m_{c}, coalesce(nullif(stddev_pop({c}), 0), 1) AS s_{c}"
@@ -227,7 +227,7 @@ SELECT customer_id,
 ) + """
 FROM gold, stats"""
 
-ONE_HOT_PERSONA = "WITH" + _GOLD + """,
+ONE_HOT_PERSONA = "WITH" + GOLD_CTES + """,
 cats AS (
     SELECT persona AS indicator FROM gold GROUP BY persona
     ORDER BY persona COLLATE "binary" OFFSET 1
@@ -235,7 +235,7 @@ cats AS (
 SELECT g.customer_id, c.indicator, CASE WHEN g.persona = c.indicator THEN 1 ELSE 0 END AS value
 FROM gold g, cats c"""
 
-BALANCED_WEIGHTS = "WITH" + _GOLD + """,
+BALANCED_WEIGHTS = "WITH" + GOLD_CTES + """,
 classes AS (
     SELECT is_churned, count(*) AS nc FROM gold GROUP BY is_churned
 )
@@ -243,7 +243,7 @@ SELECT g.customer_id, g.is_churned,
        CAST((SELECT sum(nc) FROM classes) AS DOUBLE) / ((SELECT count(*) FROM classes) * c.nc) AS weight
 FROM gold g JOIN classes c USING (is_churned)"""
 
-LABEL_BALANCE_BY_SPLIT = "WITH" + _GOLD + """,
+LABEL_BALANCE_BY_SPLIT = "WITH" + GOLD_CTES + """,
 sizes AS (
     SELECT count(*) AS n,
            count(*) FILTER (WHERE is_churned = 1) AS n1,
@@ -269,7 +269,7 @@ UNION ALL
 SELECT 'train', n - test1 - test0, n1 - test1,
        CAST(n1 - test1 AS DOUBLE) / nullif(n - test1 - test0, 0) FROM tests"""
 
-FEATURE_DENSITY = "WITH" + _GOLD + """,
+FEATURE_DENSITY = "WITH" + GOLD_CTES + """,
 vals AS (
     SELECT 'recency' AS feature, CAST(recency AS DOUBLE) AS v FROM rfm
     UNION ALL SELECT 'frequency', CAST(frequency AS DOUBLE) FROM rfm
