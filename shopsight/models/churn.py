@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.config import ChurnParams
-from shopsight.models.features import FEATURES, TEST, balanced_weights, preprocessing
+from shopsight.models.features import FEATURES, TEST, balanced_weights, preprocessing, training_frame
 from shopsight.operators.metrics import classification_report, roc_auc
 
 CANDIDATES = ("logistic", "forest", "boosting")
@@ -124,7 +124,7 @@ class ChurnComparison:
 def compare_classifiers(labelled: DataFrame, params: ChurnParams, candidates=CANDIDATES) -> ChurnComparison:
     """Fit every candidate on one split and rank them by exact test ROC area."""
     spark = labelled.sparkSession
-    labelled = labelled.persist()
+    labelled = training_frame(labelled)
     sizes = {r["split"]: r["n"] for r in labelled.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     models, names, scored, rows = {}, {}, {}, []
     for name in candidates:

@@ -29,6 +29,7 @@ from shopsight.operators.ranking import order_statistics
 
 TRAIN, TEST = "train", "test"
 FEATURES = "features"
+ROWS_PER_TRAINING_PARTITION = 100_000
 
 
 def model_inputs(gold: DataFrame) -> DataFrame:
@@ -173,3 +174,15 @@ def balanced_weights(df: DataFrame, label: str = "is_churned", out: str = "weigh
     weights = counts.select(label, (n / (k * F.col("_nc"))).cast("double").alias(out))
     # One row per class present: at most two rows.
     return df.join(F.broadcast(weights), label)
+
+
+def training_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
+    """``df`` spread over partitions in proportion to its rows, and kept for the fits.
+
+    Tree learners run one Spark job per tree level and round, so a partition
+    count sized to the data (not to the cluster) keeps per-task overhead from
+    dominating on small customer bases while large ones still spread out.
+    """
+    n = df.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    return df.repartition(parts).persist()

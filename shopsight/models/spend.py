@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.config import SpendParams
-from shopsight.models.features import FEATURES, TEST, preprocessing
+from shopsight.models.features import FEATURES, TEST, preprocessing, training_frame
 from shopsight.operators.metrics import regression_metrics
 
 CANDIDATES = ("ridge", "forest", "boosting")
@@ -88,7 +88,7 @@ class SpendComparison:
 def compare_regressors(labelled: DataFrame, params: SpendParams, candidates=CANDIDATES) -> SpendComparison:
     """Fit every candidate on one split; MAE, RMSE and R^2 in money on the test part."""
     spark = labelled.sparkSession
-    labelled = labelled.persist()
+    labelled = training_frame(labelled)
     sizes = {r["split"]: r["n"] for r in labelled.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     models, rows = {}, []
     for name in candidates:

@@ -154,3 +154,40 @@ def row_positions(df: DataFrame, order: Sequence[str], out: str, partitions: int
     with_one = df.withColumn("_one", F.lit(1).cast("long"))
     ranked = running_sums(with_one, order, ["_one"], partitions=partitions)
     return ranked.withColumn(out, (F.col("before__one") + 1).cast("int")).drop("_one", "before__one")
+
+
+def quantile_bins(
+    df: DataFrame,
+    specs: dict[str, Sequence[str]],
+    q: int,
+    n: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Several quantile bins at once, with one distributed pass for all their edges.
+
+    ``specs`` maps an output column to its ordering: a numeric column,
+    optionally followed by a whole-number tie-breaking column.  The keys of all
+    specs are stacked into one (spec, value, tie) table, so the order
+    statistics of every spec come from a single running sum.
+    """
+    if n is None:
+        n = df.count()
+    if n <= 1:
+        return df.withColumns({out: F.lit(1) for out in specs})
+    parts = []
+    for i, (out, order) in enumerate(specs.items()):
+        tie = F.col(order[1]).cast("long") if len(order) > 1 else F.lit(0).cast("long")
+        parts.append(df.select(F.lit(i).alias("_spec"), F.col(order[0]).cast("double").alias("_v"), tie.alias("_t")))
+    stacked = reduce(lambda a, b: a.unionByName(b), parts)
+    positions = edge_positions(n, q)
+    wanted = sorted({i * n + m for i in range(len(specs)) for m in positions})
+    stats = order_statistics(stacked, ["_spec", "_v", "_t"], wanted, partitions=partitions)
+    bins = {}
+    for i, (out, order) in enumerate(specs.items()):
+        expr = F.lit(1)
+        for m in positions:
+            _, v, t = stats[i * n + m]
+            key = (v, t) if len(order) > 1 else (v,)
+            expr = expr + _greater(list(order), key).cast("int")
+        bins[out] = expr.cast("int")
+    return df.withColumns(bins)

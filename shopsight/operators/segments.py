@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsight.config import SCORE_BINS
 from shopsight.functions.rules import persona
-from shopsight.operators.ranking import quantile_bin
+from shopsight.operators.ranking import quantile_bins
 
 
 def rfm_scores(rfm: DataFrame, q: int = SCORE_BINS, partitions: int | None = None) -> DataFrame:
@@ -17,10 +17,8 @@ def rfm_scores(rfm: DataFrame, q: int = SCORE_BINS, partitions: int | None = Non
     run from q (most recent) down to 1.  Frequency ranks by frequency then
     customer id, so equal frequencies are split across bins.
     """
-    n = rfm.count()
-    scored = quantile_bin(rfm, ["recency"], q, "_r_bin", n=n, partitions=partitions)
-    scored = quantile_bin(scored, ["frequency", "customer_id"], q, "f_score", n=n, partitions=partitions)
-    scored = quantile_bin(scored, ["monetary"], q, "m_score", n=n, partitions=partitions)
+    specs = {"_r_bin": ["recency"], "f_score": ["frequency", "customer_id"], "m_score": ["monetary"]}
+    scored = quantile_bins(rfm, specs, q, partitions=partitions)
     r = (F.lit(q + 1) - F.col("_r_bin")).cast("int")
     return scored.select(
         *rfm.columns,

@@ -70,15 +70,21 @@ def dim_product(raw: DataFrame) -> DataFrame:
     """Greatest description (code-point order) and mean unit price per stock code.
 
     The mean is unweighted over every raw line of the code and exact, rounded
-    half away from zero to 2 places.
+    half away from zero to 2 places.  Lines first collapse to one row per
+    (code, description) with hash aggregation; the string maximum then runs
+    over that small table.
     """
-    return (
+    per_text = (
         raw.where(F.col("stock_code").isNotNull())
-        .groupBy("stock_code")
+        .groupBy("stock_code", "description")
+        .agg(F.sum("price").alias("_sum"), F.count("price").alias("_n"))
+    )
+    return (
+        per_text.groupBy("stock_code")
         .agg(
             F.max("description").alias("description"),
-            F.sum("price").alias("_sum"),
-            F.count("price").alias("_n"),
+            F.sum("_sum").alias("_sum"),
+            F.sum("_n").alias("_n"),
         )
         .select(
             "stock_code",

@@ -64,7 +64,7 @@ def customer_tables(
     else:
         windows = freeze(rfm_ops.customer_windows(sales, cutoff))
         cutoff_for_rfm = cutoff
-    rfm = freeze(rfm_ops.rfm_from_windows(windows, cutoff_for_rfm))
+    rfm = rfm_ops.rfm_from_windows(windows, cutoff_for_rfm)
     activity = holdout_from_windows(windows)
     segmented = freeze(segment(rfm, bins))
     gold = rfm_ops.label_customers(segmented, activity)
