@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.config import ChurnParams
-from shopsight.models.features import FEATURES, TEST, balanced_weights, preprocessing, training_frame
+from shopsight.models.features import (
+    FEATURES,
+    TEST,
+    balanced_weights,
+    fit_concurrently,
+    preprocessing,
+    training_frame,
+)
 from shopsight.operators.metrics import classification_report, roc_auc
 
 CANDIDATES = ("logistic", "forest", "boosting")
@@ -126,9 +133,10 @@ def compare_classifiers(labelled: DataFrame, params: ChurnParams, candidates=CAN
     spark = labelled.sparkSession
     labelled = training_frame(labelled)
     sizes = {r["split"]: r["n"] for r in labelled.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    fitted = fit_concurrently(spark, candidates, lambda name: fit_candidate(name, labelled, params))
     models, names, scored, rows = {}, {}, {}, []
     for name in candidates:
-        model, feats = fit_candidate(name, labelled, params)
+        model, feats = fitted[name]
         models[name], names[name] = model, feats
         preds = predict_churn(model, labelled, ["customer_id", "split", LABEL])
         scored[name] = preds

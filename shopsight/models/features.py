@@ -17,11 +17,14 @@ same on any cluster layout and needs no sampling.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsight.config import CATEGORY_FEATURE, NUMERIC_FEATURES, SEED, TEST_SHARE
@@ -186,3 +189,18 @@ def training_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PA
     n = df.count()
     parts = max(1, math.ceil(n / rows_per_partition))
     return df.repartition(parts).persist()
+
+
+def fit_concurrently(
+    spark: SparkSession, names: Sequence[str], fit: Callable[[str], object]
+) -> dict[str, object]:
+    """Fit independent candidates at the same time, one driver thread each.
+
+    Each fit submits its own Spark jobs; a small fit leaves most task slots
+    idle, so running the candidates side by side finishes in about the time of
+    the slowest one.  Results keep the order of ``names``.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        target = inheritable_thread_target(spark)(fit)
+        futures = {n: pool.submit(target, n) for n in names}
+        return {n: futures[n].result() for n in names}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.config import SpendParams
-from shopsight.models.features import FEATURES, TEST, preprocessing, training_frame
+from shopsight.models.features import FEATURES, TEST, fit_concurrently, preprocessing, training_frame
 from shopsight.operators.metrics import regression_metrics
 
 CANDIDATES = ("ridge", "forest", "boosting")
@@ -90,10 +90,10 @@ def compare_regressors(labelled: DataFrame, params: SpendParams, candidates=CAND
     spark = labelled.sparkSession
     labelled = training_frame(labelled)
     sizes = {r["split"]: r["n"] for r in labelled.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    models, rows = {}, []
+    models = fit_concurrently(spark, candidates, lambda name: fit_candidate(name, labelled, params))
+    rows = []
     for name in candidates:
-        model = fit_candidate(name, labelled, params)
-        models[name] = model
+        model = models[name]
         test = predict_spend(model, labelled.where(F.col("split") == TEST), ["holdout_monetary"])
         m = regression_metrics(test, actual="holdout_monetary", predicted="predicted_spend").first()
         rows.append((name, sizes.get("train", 0), sizes.get(TEST, 0), m["mae"], m["rmse"], m["r2"]))

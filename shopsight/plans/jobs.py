@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopsight.config import ChurnParams, RunParams, SpendParams
 from shopsight.plans import stages
@@ -48,14 +47,26 @@ def ensure_gold(spark: SparkSession, source_dir: str) -> str:
     return store
 
 
-def ensure_churn(spark: SparkSession, source_dir: str, params: ChurnParams = ChurnParams()):
+def _fit_models(spark: SparkSession, store: str, churn: ChurnParams, spend: SpendParams):
+    return stages.fit_models(spark, store, churn, spend)
+
+
+def ensure_models(
+    spark: SparkSession, source_dir: str, churn: ChurnParams = ChurnParams(), spend: SpendParams = SpendParams()
+):
+    """Both model jobs for ``source_dir``, fitted once per application."""
     store = ensure_gold(spark, source_dir)
-    return store, once(spark, ("churn", store, params), lambda: stages.churn_model_job(spark, store, params))
+    return store, once(spark, ("models", store, churn, spend), lambda: _fit_models(spark, store, churn, spend))
+
 
+def ensure_churn(spark: SparkSession, source_dir: str):
+    store, (churn, _) = ensure_models(spark, source_dir)
+    return store, churn
 
-def ensure_spend(spark: SparkSession, source_dir: str, params: SpendParams = SpendParams()):
-    store, _ = ensure_churn(spark, source_dir)
-    return store, once(spark, ("spend", store, params), lambda: stages.clv_model_job(spark, store, params))
+
+def ensure_spend(spark: SparkSession, source_dir: str):
+    store, (_, spend) = ensure_models(spark, source_dir)
+    return store, spend
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,7 +140,3 @@ def stored_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A table stored by the jobs for ``source_dir``."""
     return read_table(spark, _store(spark, source_dir), name)
 
-
-def churn_leaderboard_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, result = ensure_churn(spark, source_dir)
-    return result.leaderboard.where(F.col("is_best"))

@@ -41,7 +41,13 @@ from shopsight.config import (
 )
 from shopsight.models import churn as churn_models
 from shopsight.models import spend as spend_models
-from shopsight.models.features import model_inputs, random_split, spend_training_set, stratified_split
+from shopsight.models.features import (
+    fit_concurrently,
+    model_inputs,
+    random_split,
+    spend_training_set,
+    stratified_split,
+)
 from shopsight.operators import cohorts as cohort_ops
 from shopsight.operators import rfm as rfm_ops
 from shopsight.operators import warehouse as wh
@@ -185,26 +191,33 @@ def _expected_value(gold: DataFrame, churn: PipelineModel, spend: PipelineModel)
     return both.withColumn("expected_clv", F.col("prob_active") * F.col("conditional_spend"))
 
 
-def clv_model_job(
+def fit_spend_models(
     spark: SparkSession,
     store: str,
     params: SpendParams = SpendParams(),
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> SpendJobResult:
-    """Fit the spend candidates, store the winner and the predictions table.
+    """Fit the spend candidates on the gold spenders and store the winner and leaderboard.
 
-    Expected value = P(active) from the stored churn model x conditional
-    spend from the winning regressor, for every gold customer.
+    Needs only the gold table, so it can run while the churn models fit.
     """
     gold = read_table(spark, store, "customer_gold")
-    churn = PipelineModel.load(_path(store, "models", "churn"))
-    spenders = freeze(random_split(model_inputs(spend_training_set(gold)), test_share, seed).withColumn(
-        "log_spend", F.log1p("holdout_monetary")
-    ))
+    spenders = freeze(
+        random_split(model_inputs(spend_training_set(gold)), test_share, seed).withColumn(
+            "log_spend", F.log1p("holdout_monetary")
+        )
+    )
     comparison = spend_models.compare_regressors(spenders, params)
     comparison.models[comparison.best].write().overwrite().save(_path(store, "models", "spend"))
     replace_table(comparison.leaderboard, store, "reports/spend_leaderboard")
+    return SpendJobResult(None, comparison, spenders)
+
+
+def expected_values(spark: SparkSession, store: str) -> DataFrame:
+    """Score every gold customer with both stored models and store the predictions table."""
+    gold = read_table(spark, store, "customer_gold")
+    churn = PipelineModel.load(_path(store, "models", "churn"))
     spend = PipelineModel.load(_path(store, "models", "spend"))
     scored = _expected_value(gold, churn, spend)
     stored = replace_table(
@@ -213,7 +226,49 @@ def clv_model_job(
         "customer_predictions",
     )
     export_csv(stored, _path(store, "exports", "customer_clv_predictions"))
-    return SpendJobResult(stored, comparison, spenders)
+    return stored
+
+
+def clv_model_job(
+    spark: SparkSession,
+    store: str,
+    params: SpendParams = SpendParams(),
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> SpendJobResult:
+    """Fit the spend candidates, store the winner and the predictions table.
+
+    Expected value = P(active) from the stored churn model x conditional
+    spend from the winning regressor, for every gold customer.
+    """
+    result = fit_spend_models(spark, store, params, test_share, seed)
+    result.predictions = expected_values(spark, store)
+    return result
+
+
+def fit_models(
+    spark: SparkSession,
+    store: str,
+    churn: ChurnParams = ChurnParams(),
+    spend: SpendParams = SpendParams(),
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> tuple[ChurnJobResult, SpendJobResult]:
+    """The churn and spend jobs, with both model comparisons fitting at the same time.
+
+    The spend candidates read only the gold table, so they fit alongside the
+    churn candidates; expected values are computed once both winners are stored.
+    """
+    results = fit_concurrently(
+        spark,
+        ["churn", "spend"],
+        lambda which: churn_model_job(spark, store, churn, test_share, seed)
+        if which == "churn"
+        else fit_spend_models(spark, store, spend, test_share, seed),
+    )
+    spend_result = results["spend"]
+    spend_result.predictions = expected_values(spark, store)
+    return results["churn"], spend_result
 
 
 def score_customers(spark: SparkSession, store: str) -> DataFrame:
@@ -274,8 +329,7 @@ def end_to_end_run(raw: DataFrame, store: str, params: RunParams = RunParams())
     rfm_feature_job(spark, store, params.holdout_days)
     rfm_segmentation_job(spark, store, params.score_bins)
     holdout_labels_job(spark, store)
-    churn_model_job(spark, store, params.churn, params.test_share, params.seed)
-    clv_model_job(spark, store, params.spend, params.test_share, params.seed)
+    fit_models(spark, store, params.churn, params.spend, params.test_share, params.seed)
     campaign_job(spark, store, params.high_value_clv, params.urgent_min_clv)
     counts = [(name, read_table(spark, store, name).count()) for name in STORED_TABLES]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
@@ -289,6 +343,9 @@ __all__ = [
     "holdout_labels_job",
     "churn_model_job",
     "clv_model_job",
+    "fit_spend_models",
+    "expected_values",
+    "fit_models",
     "score_customers",
     "campaign_job",
     "end_to_end_run",
