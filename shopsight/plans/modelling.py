@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shopsight.models import churn as churn_models
 from shopsight.models import spend as spend_models
 from shopsight.models.features import TEST
+from shopsight.operators import metrics, reports
+from shopsight.operators.campaigns import winback_list
 from shopsight.plans import jobs
 from shopsight.sources.tables import read_table
 
@@ -94,3 +96,46 @@ def compare_regressors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leaderboard of the spend regressors in money, winner by R^2."""
     _, result = jobs.ensure_spend(spark, source_dir)
     return result.comparison.leaderboard
+
+
+def churn_roc_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC points of every churn candidate on the test split, the data behind the comparison chart."""
+    _, result = jobs.ensure_churn(spark, source_dir)
+    out = None
+    for name, preds in result.comparison.scored.items():
+        test = preds.where(F.col("split") == TEST).select(
+            F.col("p_churn").alias("score"), F.col("is_churned").alias("label")
+        )
+        curve = metrics.roc_curve(test).select(F.lit(name).alias("model"), "*")
+        out = curve if out is None else out.unionByName(curve)
+    return out
+
+
+def _master(spark: SparkSession, source_dir: str) -> DataFrame:
+    jobs.campaign_job(spark, source_dir)
+    return jobs.stored_table(spark, source_dir, "customer_marketing_master")
+
+
+def model_value_by_persona(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean expected value per persona from the trained models, highest first."""
+    jobs.ensure_spend(spark, source_dir)
+    out = reports.clv_by_persona(jobs.stored_table(spark, source_dir, "customer_predictions"))
+    return out.orderBy(F.desc("avg_expected_clv"), "persona")
+
+
+def model_at_risk_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lapsed valuable customers with the trained models' expected value: the risk scatter data."""
+    jobs.ensure_spend(spark, source_dir)
+    return reports.at_risk_customers(jobs.stored_table(spark, source_dir, "customer_predictions"))
+
+
+def model_executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-persona customers, recency and expected value from the trained models, as stored by the campaign job."""
+    _master(spark, source_dir)
+    summary = jobs.stored_table(spark, source_dir, "reports/executive_summary")
+    return summary.orderBy(F.desc("total_clv"), "persona")
+
+
+def model_winback_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The urgent win-back list from the trained models' expected values."""
+    return winback_list(_master(spark, source_dir))
