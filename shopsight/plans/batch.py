@@ -18,7 +18,7 @@ from shopsight.operators import reports
 from shopsight.operators import rfm as rfm_ops
 from shopsight.operators import warehouse as wh
 from shopsight.operators.segments import score_pair_counts
-from shopsight.plans.customers import customer_tables
+from shopsight.plans.customers import customer_tables, rfm_table
 from shopsight.sources.tables import read_invoice_lines
 
 
@@ -107,7 +107,7 @@ def window_split_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_tables(_raw(spark, source_dir)).rfm
+    return rfm_table(_raw(spark, source_dir))
 
 
 def segmented_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,10 +44,8 @@ def holdout_from_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def customer_tables(
-    raw: DataFrame, holdout_days: int = HOLDOUT_DAYS, bins: int = SCORE_BINS
-) -> CustomerTables:
-    """Cutoff, RFM features, holdout activity, scores, personas and labels from raw lines."""
+def observation_tables(raw: DataFrame, holdout_days: int = HOLDOUT_DAYS):
+    """Cutoff, anchor time and the materialized per-customer window measures."""
     anchor = rfm_ops.cutoff_row(raw, holdout_days).first()
     max_ts, cutoff = anchor["max_ts"], anchor["cutoff_date"]
     sales = valid_sales(raw)
@@ -60,10 +58,21 @@ def customer_tables(
             F.lit(0).cast("long").alias("hold_orders"),
             F.lit(None).cast("decimal(38,4)").alias("hold_amount"),
         )
-        cutoff_for_rfm = dt.date(1970, 1, 1)
-    else:
-        windows = freeze(rfm_ops.customer_windows(sales, cutoff))
-        cutoff_for_rfm = cutoff
+        return max_ts, cutoff, windows, dt.date(1970, 1, 1)
+    return max_ts, cutoff, freeze(rfm_ops.customer_windows(sales, cutoff)), cutoff
+
+
+def rfm_table(raw: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """RFM features only, for reports that need no scores or labels."""
+    _, _, windows, cutoff = observation_tables(raw, holdout_days)
+    return rfm_ops.rfm_from_windows(windows, cutoff)
+
+
+def customer_tables(
+    raw: DataFrame, holdout_days: int = HOLDOUT_DAYS, bins: int = SCORE_BINS
+) -> CustomerTables:
+    """Cutoff, RFM features, holdout activity, scores, personas and labels from raw lines."""
+    max_ts, cutoff, windows, cutoff_for_rfm = observation_tables(raw, holdout_days)
     rfm = rfm_ops.rfm_from_windows(windows, cutoff_for_rfm)
     activity = holdout_from_windows(windows)
     segmented = freeze(segment(rfm, bins))
