@@ -223,7 +223,8 @@ class FeedJob:
     def _process(self, spark: SparkSession, parsed: DataFrame, epoch: int) -> None:
         _overwrite(feed_parse.rejects(parsed), self.path("rejects", f"epoch={epoch}"))
         acc = feed_parse.accepted(parsed).withColumn("sale_month", month_start("invoice_ts"))
-        first = feed_parse.first_deliveries(acc)
+        first = feed_parse.first_deliveries(acc).persist()
+        # The sale months of one batch: bounded by the calendar, not by the data.
         months = [r[0] for r in first.select("sale_month").distinct().collect()]
         seen = (
             _read(spark, self.path("accepted"), _ACCEPTED)
@@ -232,8 +233,15 @@ class FeedJob:
         )
         new = first.join(seen, "digest", "left_anti")
         _overwrite(new, self.path("accepted", f"epoch={epoch}"), ["sale_month"])
-        lines = _read(spark, self.path("accepted"), _ACCEPTED).where(F.col("epoch") == epoch)
+        first.unpersist()
+        lines = _read(spark, self.path("accepted"), _ACCEPTED).where(F.col("epoch") == epoch).persist()
+        try:
+            self._fold(spark, parsed, lines, epoch)
+        finally:
+            lines.unpersist()
 
+    def _fold(self, spark: SparkSession, parsed: DataFrame, lines: DataFrame, epoch: int) -> None:
+        """Write the batch's audit, fact lines and per-customer pieces, then refresh what they touch."""
         counts = parsed.agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
@@ -265,8 +273,10 @@ class FeedJob:
         _overwrite(fact, self.path("fact", "source=feed", f"epoch={epoch}"))
 
         valid = lines.where(is_valid_sale()).withColumn("amount", line_amount()).withColumn("bucket", self.bucket())
-        touched_months = [r[0] for r in valid.select("sale_month").distinct().collect()]
-        touched_buckets = sorted(r[0] for r in valid.select("bucket").distinct().collect())
+        # At most (calendar months x buckets) pairs reach the driver.
+        touched = valid.select("sale_month", "bucket").distinct().collect()
+        touched_months = sorted({r["sale_month"] for r in touched})
+        touched_buckets = sorted({r["bucket"] for r in touched})
 
         invoices = valid.groupBy("customer_id", "invoice", "bucket").agg(
             F.sum("amount").alias("spend"),
