@@ -5,7 +5,7 @@ own tables there (a rerun overwrites, never appends).  Table names:
 
 =========================  ================================================
 ``raw_lines``              every raw invoice line, duplicates kept
-``fact_orders``            identified, positively priced lines
+``fact_orders``            identified, positively priced lines, by ``order_month``
 ``dim_customer``           first time per customer and country
 ``dim_product``            description and mean price per stock code
 ``cutoff``                 the cutoff of the last RFM run
@@ -39,6 +39,7 @@ from shopsight.config import (
     RunParams,
     SpendParams,
 )
+from shopsight.functions.columns import month_start
 from shopsight.models import churn as churn_models
 from shopsight.models import spend as spend_models
 from shopsight.models.features import (
@@ -79,10 +80,40 @@ def _path(store: str, *parts: str) -> str:
     return "/".join([store.rstrip("/"), *parts])
 
 
+def store_fact(fact: DataFrame, store: str) -> DataFrame:
+    """Store the fact table partitioned by order month and return it.
+
+    Lines are range-partitioned by time before writing, so each task writes
+    one or two months and the files are sorted by time: readers prune whole
+    months on the partition column and row groups on ``invoice_ts``.
+    """
+    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    path = _path(store, "fact_orders")
+    (
+        fact.withColumn("order_month", month_start("invoice_ts"))
+        .repartitionByRange(n, "invoice_ts")
+        .write.mode("overwrite")
+        .partitionBy("order_month")
+        .parquet(path)
+    )
+    return fact.sparkSession.read.parquet(path)
+
+
+def read_fact(spark: SparkSession, store: str) -> DataFrame:
+    return read_table(spark, store, "fact_orders")
+
+
+def fact_cutoff(fact: DataFrame, holdout_days: int) -> DataFrame:
+    """Latest fact time and the cutoff, reading only the latest month's partition."""
+    latest = fact.agg(F.max("order_month")).first()[0]
+    recent = fact.where(F.col("order_month") == F.lit(latest)) if latest is not None else fact
+    return rfm_ops.cutoff_row(recent, holdout_days, fact=True)
+
+
 def build_warehouse(raw: DataFrame, store: str) -> DataFrame:
     """Store the raw lines and the star schema; return the four audit counts."""
     stored_raw = replace_table(raw, store, "raw_lines")
-    replace_table(wh.fact_orders(stored_raw), store, "fact_orders")
+    store_fact(wh.fact_orders(stored_raw), store)
     replace_table(wh.dim_customer(stored_raw), store, "dim_customer")
     replace_table(wh.dim_product(stored_raw), store, "dim_product")
     return wh.quality_audit(stored_raw)
@@ -90,8 +121,7 @@ def build_warehouse(raw: DataFrame, store: str) -> DataFrame:
 
 def cohort_retention_job(spark: SparkSession, store: str) -> DataFrame:
     """Store cohort retention in long and wide form; return the long table."""
-    fact = read_table(spark, store, "fact_orders")
-    sales = wh.sales_from_fact(fact)
+    sales = wh.sales_from_fact(read_fact(spark, store))
     activity = cohort_ops.cohort_activity(sales)
     long = replace_table(cohort_ops.cohort_retention(activity), store, "cohort_retention")
     span = long.agg(F.max("cohort_index").alias("k")).first()["k"]
@@ -101,11 +131,14 @@ def cohort_retention_job(spark: SparkSession, store: str) -> DataFrame:
 
 def rfm_feature_job(spark: SparkSession, store: str, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Store the cutoff and the RFM features of the observation window; export them as CSV."""
-    fact = read_table(spark, store, "fact_orders")
-    cut = rfm_ops.cutoff_row(fact, holdout_days, fact=True)
+    fact = read_fact(spark, store)
+    cut = fact_cutoff(fact, holdout_days)
     cut = replace_table(cut.withColumn("holdout_days", F.lit(holdout_days)), store, "cutoff")
     cutoff = cut.first()["cutoff_date"]
     sales = wh.sales_from_fact(fact)
+    if cutoff:
+        # Months that start after the cutoff hold no observation sale.
+        sales = sales.where(F.col("order_month") <= F.lit(cutoff))
     features = rfm_ops.rfm_features(sales, cutoff) if cutoff else _empty_rfm(spark)
     stored = replace_table(features, store, "customer_rfm")
     export_csv(stored, _path(store, "exports", "rfm_features"))
@@ -126,13 +159,15 @@ def rfm_segmentation_job(spark: SparkSession, store: str, bins: int = SCORE_BINS
 
 def holdout_labels_job(spark: SparkSession, store: str) -> DataFrame:
     """Store the gold table: segmented customers with holdout orders, spend and churn flag."""
-    fact = read_table(spark, store, "fact_orders")
+    fact = read_fact(spark, store)
     cutoff = read_table(spark, store, "cutoff").first()["cutoff_date"]
     segmented = read_table(spark, store, "customer_segmented")
     if cutoff is None:
         activity = spark.createDataFrame([], "customer_id bigint, holdout_orders bigint, holdout_monetary double")
     else:
-        activity = rfm_ops.holdout_activity(wh.sales_from_fact(fact), cutoff)
+        # Only the months from the cutoff's month on can hold holdout sales.
+        recent = fact.where(F.col("order_month") >= F.lit(cutoff.replace(day=1)))
+        activity = rfm_ops.holdout_activity(wh.sales_from_fact(recent), cutoff)
     gold = rfm_ops.label_customers(segmented, activity).select(*GOLD_COLUMNS)
     stored = replace_table(gold, store, "customer_gold")
     export_csv(stored, _path(store, "exports", "master_ml_dataset"))
