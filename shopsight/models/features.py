@@ -53,7 +53,7 @@ def _hash_key(seed: int) -> F.Column:
     return F.xxhash64(F.lit(seed), F.col("customer_id"))
 
 
-def test_quotas(class_sizes: dict, test_share: float) -> dict:
+def split_quotas(class_sizes: dict, test_share: float) -> dict:
     """Test places per class: floor shares of ceil(share x n), leftovers by largest remainder."""
     n = sum(class_sizes.values())
     t = math.ceil(Fraction(repr(test_share)) * n) if n else 0
@@ -84,7 +84,7 @@ def stratified_split(
         r["_stratum"]: r["n"]
         for r in keyed.groupBy("_stratum").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    quotas = test_quotas(sizes, test_share)
+    quotas = split_quotas(sizes, test_share)
     offsets, off = {}, 0
     for c in sorted(sizes, key=lambda v: (v is None, v)):
         offsets[c] = off
