@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import io
-import os
 import zipfile
 from decimal import Decimal
 from xml.sax.saxutils import escape
