@@ -83,15 +83,15 @@ def _path(store: str, *parts: str) -> str:
 def store_fact(fact: DataFrame, store: str) -> DataFrame:
     """Store the fact table partitioned by order month and return it.
 
-    Lines are range-partitioned by time before writing, so each task writes
-    one or two months and the files are sorted by time: readers prune whole
-    months on the partition column and row groups on ``invoice_ts``.
+    Each task sorts its own lines by month and time before writing (no
+    shuffle: the partitioned writer sorts by month anyway), so readers prune
+    whole months on the partition column and row groups on ``invoice_ts``.
+    Raw lines arrive mostly in time order, so a task writes few months.
     """
-    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     path = _path(store, "fact_orders")
     (
         fact.withColumn("order_month", month_start("invoice_ts"))
-        .repartitionByRange(n, "invoice_ts")
+        .sortWithinPartitions("order_month", "invoice_ts")
         .write.mode("overwrite")
         .partitionBy("order_month")
         .parquet(path)

@@ -12,7 +12,8 @@ touched and written with dynamic partition overwrite:
 ``rejects/epoch=N``         quarantined records with their reason
 ``accepted/epoch=N/sale_month=M``  parsed first deliveries (the stored feed lines)
 ``audit/epoch=N``           the batch's record and line counts
-``fact/source=S/epoch=N``  the fact table over history (epoch -1) plus feed
+``fact/source=S/epoch=N``  the feed's fact lines (and the history's, when no stored
+                            warehouse fact table is given to read in place)
 ``daily_sales/sale_month=M``  valid-sales revenue per day and country
 ``customer_totals/bucket=B``  running totals per customer (one row each)
 ``cohort_cells/bucket=B``   cohort activity counts of the customers in bucket B
@@ -52,6 +53,7 @@ from shopsight.functions.columns import (
 )
 from shopsight.operators import cohorts as cohort_ops
 from shopsight.operators import warehouse as wh
+from shopsight.plans.jobs import ensure_warehouse
 from shopsight.schema import FEED_RECORD, RAW_LINE_COLUMNS
 from shopsight.session import checkpoint_dir, store_dir
 from shopsight.sources import feed as feed_parse
@@ -172,10 +174,15 @@ class FeedJob:
         history: DataFrame | None = None,
         buckets: int | None = None,
         holdout_days: int = HOLDOUT_DAYS,
+        history_fact: str | None = None,
     ):
+        """``history`` are the raw invoice lines the feed extends.  With
+        ``history_fact``, the folder of an already stored fact table of those
+        lines, the job reads it in place instead of storing its own copy."""
         self.spark = spark
         self.store = store.rstrip("/")
         self.history = history
+        self.history_fact = history_fact
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.holdout_days = holdout_days
         checkpoint_dir(spark)
@@ -196,8 +203,13 @@ class FeedJob:
         history = self.history
         if history is None:
             history = self.spark.createDataFrame([], T.StructType([f for f in _ACCEPTED.fields][3:11]))
-        fact = wh.fact_orders(history)
-        _overwrite(fact, self.path("fact", "source=history", "epoch=-1"))
+        if self.history_fact is None:
+            fact = wh.fact_orders(history)
+            _overwrite(fact, self.path("fact", "source=history", "epoch=-1"))
+        else:
+            fact = self.spark.read.parquet(self.history_fact)
+            latest = fact.agg(F.max("order_month")).first()[0]
+            fact = fact.where(F.col("order_month") == F.lit(latest)) if latest is not None else fact
         sales = wh.valid_sales(history).withColumn("bucket", self.bucket())
         months = sales.select("customer_id", month_start("invoice_ts").alias("order_month"), "bucket").distinct()
         _overwrite(months, self.path("history_months"), ["bucket"])
@@ -515,6 +527,9 @@ class FeedJob:
             ]
         )
         fact = _read(self.spark, self.path("fact"), schema).drop("epoch")
+        if self.history_fact is not None:
+            stored = self.spark.read.parquet(self.history_fact).withColumn("source", F.lit("history"))
+            fact = fact.unionByName(stored.select(*fact.columns))
         return fact.select("source", *[c for c in fact.columns if c != "source"])
 
     def rfm(self) -> DataFrame:
@@ -541,7 +556,13 @@ def feed_job(spark: SparkSession, source_dir: str) -> FeedJob:
     key = (spark.sparkContext.applicationId, source_dir)
     if key not in _RUNS:
         store = store_dir(spark, source_dir, "feed")
-        job = FeedJob(spark, store, history=read_invoice_lines(spark, source_dir))
+        warehouse = ensure_warehouse(spark, source_dir)
+        job = FeedJob(
+            spark,
+            store,
+            history=read_invoice_lines(spark, source_dir),
+            history_fact=f"{warehouse}/fact_orders",
+        )
         job.run(source_dir, file_glob="line_feed.parquet")
         _RUNS[key] = job
     return _RUNS[key]

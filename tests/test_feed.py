@@ -216,3 +216,22 @@ def test_stream_restart_resumes_without_loss_or_duplicates(spark, small_feed, sc
     job.run(feed_dir, files_per_trigger=1)
     job.run(feed_dir, files_per_trigger=1)
     _check(job, records, history)
+
+
+def test_reading_the_stored_fact_table_in_place_gives_the_same_tables(spark, small_feed, scratch_dir):
+    from shopsight.plans import stages
+
+    src, records, history = small_feed
+    raw = read_invoice_lines(spark, src)
+    warehouse = os.path.join(scratch_dir, "warehouse")
+    stages.build_warehouse(raw, warehouse)
+    in_place = FeedJob(spark, os.path.join(scratch_dir, "a"), history=raw,
+                       history_fact=os.path.join(warehouse, "fact_orders"))
+    in_place.run(src, file_glob="line_feed.parquet")
+    _check(in_place, records, history)
+    by_source = {r["source"]: r["count"] for r in in_place.fact_table().groupBy("source").count().collect()}
+    assert by_source["history"] == wh_fact_rows(history)
+
+
+def wh_fact_rows(history: pd.DataFrame) -> int:
+    return int((history["customer_id"].notna() & (history["price"] > 0)).sum())
