@@ -48,7 +48,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     Files are spread over tasks by name before parsing, one task holding a
     few files.
     """
-    n = max(1, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    names = files.select("file_name")
+    n = max(1, min(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), names.count()))
     spread = files.select("file_name", "content").repartition(n, "file_name")
     return spread.mapInArrow(xlsx.parse_batches, PARSED)
 

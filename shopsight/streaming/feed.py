@@ -35,6 +35,7 @@ cutoff recomputes every RFM bucket, since every recency changes.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,6 +146,11 @@ _CUTOFFS = T.StructType(
 )
 
 
+_READY = T.StructType([T.StructField("buckets", T.IntegerType())])
+LINES_PER_BUCKET = 5_000_000
+MAX_BUCKETS = 4096
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored folder with a declared schema, or no rows when nothing was written yet."""
     try:
@@ -155,7 +161,22 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         raise
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+def _overwrite(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    dynamic: bool = False,
+    gather: bool = False,
+) -> None:
+    """Write ``df`` over ``path``; with ``gather``, one task per partition value.
+
+    Gathering writes one file per month or bucket instead of one per task and
+    value.  For bucketed tables that is the usual layout: choose the bucket
+    count so one bucket of the history's per-invoice table is a task's worth
+    of data (the default follows ``spark.sql.shuffle.partitions``).
+    """
+    if gather and partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -183,9 +204,22 @@ class FeedJob:
         self.store = store.rstrip("/")
         self.history = history
         self.history_fact = history_fact
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.holdout_days = holdout_days
         checkpoint_dir(spark)
+        stored = _read(spark, self.path("history_ready"), _READY).collect()
+        if stored:
+            # A store keeps the bucket count it was created with.
+            self.buckets = stored[0]["buckets"]
+        else:
+            self.buckets = buckets or self._buckets_for_history()
+
+    def _buckets_for_history(self) -> int:
+        """One bucket per LINES_PER_BUCKET history lines, so a bucket of the
+        per-invoice history table stays a task's worth of data."""
+        if self.history is None:
+            return 1
+        lines = self.history.count()
+        return max(1, min(MAX_BUCKETS, math.ceil(lines / LINES_PER_BUCKET)))
 
     def path(self, *parts: str) -> str:
         return "/".join([self.store, *parts])
@@ -198,7 +232,7 @@ class FeedJob:
     def prepare_history(self) -> None:
         """Write the history's fact lines and compact per-customer tables, and the initial results."""
         marker = self.path("history_ready")
-        if _read(self.spark, marker, T.StructType([T.StructField("buckets", T.IntegerType())])).count():
+        if _read(self.spark, marker, _READY).count():
             return
         history = self.history
         if history is None:
@@ -212,9 +246,9 @@ class FeedJob:
             fact = fact.where(F.col("order_month") == F.lit(latest)) if latest is not None else fact
         sales = wh.valid_sales(history).withColumn("bucket", self.bucket())
         months = sales.select("customer_id", month_start("invoice_ts").alias("order_month"), "bucket").distinct()
-        _overwrite(months, self.path("history_months"), ["bucket"])
+        _overwrite(months, self.path("history_months"), ["bucket"], gather=True)
         txn = sales.groupBy("customer_id", "invoice", "invoice_ts", "bucket").agg(F.sum("amount").alias("amount"))
-        _overwrite(txn, self.path("history_txn"), ["bucket"])
+        _overwrite(txn, self.path("history_txn"), ["bucket"], gather=True)
         top = fact.agg(F.max("invoice_ts").alias("max_ts"))
         _overwrite(top, self.path("history_max"))
         everything = list(range(self.buckets))
@@ -244,7 +278,7 @@ class FeedJob:
             .select("digest")
         )
         new = first.join(seen, "digest", "left_anti")
-        _overwrite(new, self.path("accepted", f"epoch={epoch}"), ["sale_month"])
+        _overwrite(new, self.path("accepted", f"epoch={epoch}"), ["sale_month"], gather=True)
         first.unpersist()
         lines = _read(spark, self.path("accepted"), _ACCEPTED).where(F.col("epoch") == epoch).persist()
         try:
@@ -296,11 +330,11 @@ class FeedJob:
             F.max("invoice_ts").alias("last_ts"),
             F.max("arrived_at").alias("last_arrival"),
         )
-        _overwrite(invoices, self.path("feed_invoices", f"epoch={epoch}"), ["bucket"])
+        _overwrite(invoices, self.path("feed_invoices", f"epoch={epoch}"), ["bucket"], gather=True)
         feed_months = valid.select("customer_id", month_start("invoice_ts").alias("order_month"), "bucket").distinct()
-        _overwrite(feed_months, self.path("feed_months", f"epoch={epoch}"), ["bucket"])
+        _overwrite(feed_months, self.path("feed_months", f"epoch={epoch}"), ["bucket"], gather=True)
         txn = valid.groupBy("customer_id", "invoice", "invoice_ts", "bucket").agg(F.sum("amount").alias("amount"))
-        _overwrite(txn, self.path("feed_txn", f"epoch={epoch}"), ["bucket"])
+        _overwrite(txn, self.path("feed_txn", f"epoch={epoch}"), ["bucket"], gather=True)
 
         if touched_months:
             self.refresh_daily_sales(epoch, touched_months)
@@ -325,7 +359,7 @@ class FeedJob:
                 F.count_distinct("customer_id").alias("customers"),
             )
         )
-        _overwrite(daily, self.path("daily_sales"), ["sale_month"], dynamic=True)
+        _overwrite(daily, self.path("daily_sales"), ["sale_month"], dynamic=True, gather=True)
 
     def refresh_customer_totals(self, epoch: int, buckets: list[int]) -> None:
         invoices = _read(self.spark, self.path("feed_invoices"), _INVOICES).where(
@@ -344,7 +378,7 @@ class FeedJob:
             F.max("last_ts").alias("last_purchase_ts"),
             F.max("last_arrival").alias("updated_at"),
         )
-        _overwrite(totals, self.path("customer_totals"), ["bucket"], dynamic=True)
+        _overwrite(totals, self.path("customer_totals"), ["bucket"], dynamic=True, gather=True)
 
     def _months(self, epoch: int, buckets: list[int]) -> DataFrame:
         history_schema = T.StructType([f for f in _MONTHS.fields if f.name != "epoch"])
@@ -370,7 +404,7 @@ class FeedJob:
             F.lit(None).cast("int").alias("cohort_index"),
             F.lit(0).cast("long").alias("active_customers"),
         )
-        _overwrite(cells.unionByName(markers), self.path("cohort_cells"), ["bucket"], dynamic=True)
+        _overwrite(cells.unionByName(markers), self.path("cohort_cells"), ["bucket"], dynamic=True, gather=True)
 
     def _max_fact_ts(self, epoch: int) -> dt.datetime | None:
         hist = _read(self.spark, self.path("history_max"), T.StructType([T.StructField("max_ts", T.TimestampNTZType())]))
@@ -432,7 +466,7 @@ class FeedJob:
             F.lit(None).cast("long").alias("frequency"),
             F.lit(None).cast("double").alias("monetary"),
         )
-        _overwrite(rfm.unionByName(markers), self.path("rfm"), ["bucket"], dynamic=True)
+        _overwrite(rfm.unionByName(markers), self.path("rfm"), ["bucket"], dynamic=True, gather=True)
 
     # ---- running the stream ------------------------------------------------------
 
@@ -555,7 +589,7 @@ def feed_job(spark: SparkSession, source_dir: str) -> FeedJob:
     """The feed job over ``source_dir``'s feed and invoice lines, run up to the end of the feed."""
     key = (spark.sparkContext.applicationId, source_dir)
     if key not in _RUNS:
-        store = store_dir(spark, source_dir, "feed")
+        store = store_dir(spark, source_dir, "feed-v2")
         warehouse = ensure_warehouse(spark, source_dir)
         job = FeedJob(
             spark,

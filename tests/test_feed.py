@@ -194,9 +194,11 @@ def test_stream_in_batches_equals_recomputation(spark, small_feed, scratch_dir):
     feed_dir = os.path.join(scratch_dir, "feed")
     os.makedirs(feed_dir)
     _split_feed(src, 4, feed_dir)
-    job = FeedJob(spark, os.path.join(scratch_dir, "store"), history=read_invoice_lines(spark, src))
+    job = FeedJob(spark, os.path.join(scratch_dir, "store"), history=read_invoice_lines(spark, src), buckets=5)
     job.run(feed_dir, files_per_trigger=1)
     assert job.rfm_cutoffs().count() == 5
+    reopened = FeedJob(spark, os.path.join(scratch_dir, "store"), history=read_invoice_lines(spark, src))
+    assert reopened.buckets == 5
     _check(job, records, history)
 
 
