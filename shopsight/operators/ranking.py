@@ -32,12 +32,6 @@ def _sort_columns(order: Sequence[str], descending: bool) -> list[Column]:
     return [F.desc(c) if descending else F.asc(c) for c in order]
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def running_sums(
     df: DataFrame,
     order: Sequence[str],
@@ -51,9 +45,11 @@ def running_sums(
     ``order`` must be unique per row (collapse duplicates first); with
     ``descending`` the rows are taken from the largest key down.
     """
-    n_parts = _partitions(df, partitions)
     sort = _sort_columns(order, descending)
-    ranged = freeze(df.repartitionByRange(n_parts, *sort).withColumn(PART, F.spark_partition_id()))
+    # Without an explicit count, adaptive execution merges neighbouring range
+    # partitions to fit the data; merged partitions stay in key order.
+    ranged_plan = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
+    ranged = freeze(ranged_plan.withColumn(PART, F.spark_partition_id()))
     totals = ranged.groupBy(PART).agg(*[F.sum(w).alias(f"_tot_{w}") for w in weights])
     earlier_parts = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
