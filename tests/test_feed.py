@@ -110,6 +110,8 @@ def _split_feed(src: str, parts: int, out_dir: str) -> list[str]:
         lo, hi = n * i // parts, n * (i + 1) // parts
         p = os.path.join(out_dir, f"feed-{i:03d}.parquet")
         pq.write_table(table.slice(lo, hi - lo), p)
+        # The stream takes files in modification-time order, as a feed arrives.
+        os.utime(p, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
         paths.append(p)
     return paths
 
@@ -210,10 +212,10 @@ def test_stream_restart_resumes_without_loss_or_duplicates(spark, small_feed, sc
     os.makedirs(feed_dir)
     parts = _split_feed(src, 3, staging)
     store = os.path.join(scratch_dir, "store")
-    shutil.copy(parts[0], feed_dir)
+    shutil.copy2(parts[0], feed_dir)
     FeedJob(spark, store, history=read_invoice_lines(spark, src)).run(feed_dir, files_per_trigger=1)
     for p in parts[1:]:
-        shutil.copy(p, feed_dir)
+        shutil.copy2(p, feed_dir)
     job = FeedJob(spark, store, history=read_invoice_lines(spark, src))
     job.run(feed_dir, files_per_trigger=1)
     job.run(feed_dir, files_per_trigger=1)
