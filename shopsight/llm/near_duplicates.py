@@ -15,13 +15,18 @@ Documents with equal sets are one node.  Nodes with a common signature are
 first compared with one leader only; that joins large groups of copies in a
 number of comparisons that grows with the group, not with its square.  Then
 nodes that share a signature and aren't joined yet are compared directly.
+
+Frequent passages can fill a partition of unrelated documents alike.  So every
+node carries a sketch: the parity of its shingles in ``SKETCH_BITS`` places.
+Two sketches differ in at most as many places as their sets differ in shingles,
+which rules out such pairs where they meet, before their sets are read.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.llm.components import connected_components
@@ -35,6 +40,9 @@ SIMILAR_PERCENT = 80
 MISSED = 1e-9
 # Shingles in which linked sets may differ, for each partition.
 DIFFERENT = 1.25
+SKETCH_BITS = 512
+_SKETCH = [f"s{k}" for k in range(SKETCH_BITS // 64)]
+_SKETCH_FIELDS = ", ".join(f"{c} bigint" for c in _SKETCH)
 
 
 def _half_sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -81,6 +89,13 @@ class ShingleSets:
         """A hash of every set."""
         return mix(_half_sums(self.owner, mix(self.hashes * np.uint64(3)), self.texts) + self.sizes.astype(np.uint64))
 
+    def sketches(self) -> np.ndarray:
+        """For every set, the parity of the number of shingles in each place, as 64-bit cells."""
+        cells = np.zeros(self.texts * len(_SKETCH), np.uint64)
+        place = (mix(self.hashes + np.uint64(1)) % np.uint64(SKETCH_BITS)).astype(np.int64)
+        np.bitwise_xor.at(cells, self.owner * len(_SKETCH) + (place >> 6), np.uint64(1) << (place & 63).astype(np.uint64))
+        return cells.reshape(self.texts, -1)
+
     def signatures(self, similar: float) -> tuple[np.ndarray, np.ndarray]:
         """Text and value of every signature, ordered by text."""
         lows, partitions, wanted = _bands(int(self.sizes.max(initial=1)), similar)
@@ -119,12 +134,14 @@ def _nodes(docs: DataFrame, similar: float) -> DataFrame:
             with np.errstate(over="ignore"):
                 for first, last, data, offsets in slices(batch.column(1)):
                     sets = ShingleSets(data, offsets, rolling)
+                    facts = [pa.array(sets.sizes), pa.array(sets.names().view(np.int64)), *map(pa.array, sets.sketches().view(np.int64).T.copy())]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, last - first), pa.array(sets.sizes), pa.array(sets.names().view(np.int64)), _lists(*sets.signatures(similar), sets.texts)],
-                        ["key", "size", "node", "signatures"],
+                        [_lists(*sets.signatures(similar), sets.texts), batch.column(0).slice(first, last - first), *facts],
+                        ["signatures", "key", "size", "node", *_SKETCH],
                     )
 
-    return docs.mapInArrow(sign, f"key {docs.schema[0].dataType.simpleString()}, size bigint, node bigint, signatures array<bigint>")
+    kind = docs.schema[0].dataType.simpleString()
+    return docs.mapInArrow(sign, f"signatures array<bigint>, key {kind}, size bigint, node bigint, {_SKETCH_FIELDS}")
 
 
 def _shared(nodes: DataFrame, wanted: HashFilter) -> DataFrame:
@@ -132,14 +149,22 @@ def _shared(nodes: DataFrame, wanted: HashFilter) -> DataFrame:
 
     def pick(batches):
         for batch in batches:
-            lists = batch.column(2)
+            lists = batch.column(0)
             values = lists.flatten().to_numpy().view(np.uint64)
             owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             some = wanted(values)
             rows = pa.array(owner[some])
-            yield pa.RecordBatch.from_arrays([pa.array(values[some].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows)], ["signature", "node", "size"])
+            yield pa.RecordBatch.from_arrays([pa.array(values[some].view(np.int64)), batch.column(1).take(rows)], ["signature", "node"])
+
+    return nodes.select("signatures", "node").mapInArrow(pick, "signature bigint, node bigint")
+
 
-    return nodes.select("node", "size", "signatures").mapInArrow(pick, "signature bigint, node bigint, size bigint")
+def _alike(other: str, percent: int) -> Column:
+    """Whether sizes and sketches allow a row's node to be linked with the node whose columns begin with ``other``."""
+    sizes = F.col("size") + F.col(f"{other}size")
+    close = F.greatest("size", f"{other}size") * percent <= 100 * F.least("size", f"{other}size")
+    apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(other + c))) for c in _SKETCH), F.lit(0))
+    return close & (apart * (100 + percent) <= sizes * (100 - percent))
 
 
 def _sets(texts: DataFrame, wanted: HashFilter) -> DataFrame:
@@ -193,17 +218,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     groups = freeze(groups.where("leader < last").drop("last"))
     members = freeze(_shared(nodes, hash_filter(groups, "signature")).join(groups, "signature").distinct())
     texts = rows.select("text")
-    similar = F.greatest("size", "other_size") * percent <= 100 * F.least("size", "other_size")
-    stars = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    links = _links(stars, texts, percent)
+    facts = nodes.select("node", "size", *_SKETCH).dropDuplicates(["node"]).join(members.select("node").distinct(), "node")
+    facts = freeze(facts)
+    others = facts.select([F.col(c).alias(f"other_{c}") for c in facts.columns])
+    stars = members.where("node <> leader").select("node", F.col("leader").alias("other_node")).distinct()
+    stars = stars.join(facts, "node").join(others, "other_node").where(_alike("other_", percent))
+    links = _links(stars.select(F.col("other_node").alias("a"), F.col("node").alias("b")), texts, percent)
     joined = connected_components(links)
     # Whoever shares a signature without being joined yet.
-    placed = members.join(joined, "node", "left").select("signature", "node", "size", F.coalesce("component", "node").alias("component"))
+    placed = members.join(joined, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = freeze(placed.join(apart.select("signature"), "signature"))
-    others = placed.select("signature", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
-    pairs = placed.join(others, "signature").where((F.col("node") < F.col("other")) & (F.col("component") != F.col("other_component")) & similar)
-    pairs = pairs.select(F.col("node").alias("a"), F.col("other").alias("b")).join(stars.distinct(), ["a", "b"], "left_anti")
+    placed = freeze(placed.join(apart.select("signature"), "signature").join(facts, "node"))
+    others = placed.select("signature", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "signature"])
+    meet = (placed.signature == others.signature) & (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
+    pairs = placed.join(others, meet & _alike("other_", percent)).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
     more = _links(pairs, texts, percent)
     joined = joined if more.isEmpty() else connected_components(links.union(more))
     smallest = nodes.where("size > 0").groupBy("node").agg(F.min("key").alias("key")).join(joined, "node")
