@@ -10,6 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopsight.llm.packing import best_fit, local_search, pack_documents, packed_sequences
+from shopsight.llm.range_coder import decode, encode
+from shopsight.llm.token_files import read_token_files, stored_documents, write_token_files, written_tokens
 from shopsight.llm.tokens import PieceEncoder, read_tokenizer, text_encoder
 
 ODD_TEXTS = ["", None, " ", "a  b\n\n c\td", "don't we'LL I'm x's", "É é Å ÎÏ Σας ΟΔΟΣ İi", "a\x1cb \x85 \xa0 c", "<|endoftext|> x<|startoftext|>", "123abc4.5 x,y;z", "日本語 text ½ ² _a_ emoji 🙂🙂", "  lead", "trail  ", "x" * 5000, "ªº µm ß ÿ Ÿ ŉ"]
@@ -72,3 +74,31 @@ def test_local_search_empties_bins():
             fill = np.bincount(local_search(sizes, start, 1000), sizes)
             assert fill.max() <= 1000 and fill.all()
             assert len(fill) <= most
+
+
+def test_range_coder_round_trip():
+    rng = np.random.RandomState(1)
+    cases = [np.zeros(0), [5], rng.randint(0, 49408, 10_000), rng.randint(0, 2**32, 9000), np.zeros(20_000), rng.zipf(1.3, 30_000) % 60_000, np.full(4096, 65535)]
+    for ids in cases:
+        ids = np.array(ids).astype(np.uint32)
+        file = encode(ids)
+        assert (decode(file) == ids).all()
+    assert len(encode(np.tile(np.arange(50, dtype=np.uint32), 400))) < 20_000 / 4
+    damaged = bytearray(encode(np.arange(9000, dtype=np.uint32)))
+    damaged[len(damaged) // 2] ^= 1
+    with pytest.raises(ValueError, match="damaged"):
+        decode(bytes(damaged))
+
+
+def test_written_tokens_are_those_of_the_library(spark, odd, scratch_dir):
+    library = Tokenizer.from_str(read_tokenizer("word_bpe_49k.json"))
+    start, expected = 0, []
+    for doc in sorted(spark.read.parquet(f"{odd}/documents.parquet").collect(), key=lambda r: r.doc_id):
+        ids = np.array([*library.encode(doc.text or "", add_special_tokens=False).ids, 1], "<u4")
+        expected.append((doc.doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert sorted(tuple(r) for r in written_tokens(spark, odd).collect()) == expected
+    docs = spark.createDataFrame([(None, "b a", 0), (2, None, 0), (1, "", 0), (2, "a", 0)], "doc_id long, text string, part int")
+    files = write_token_files(docs, f"{scratch_dir}/made", read_tokenizer("word_bpe_49k.json"), 1)
+    assert sorted((r.key or 0, len(r.ids)) for r in read_token_files(files).collect()) == [(0, 3), (1, 1), (2, 1), (2, 2)]
+    assert stored_documents(write_token_files(docs.limit(0), f"{scratch_dir}/none", read_tokenizer("word_bpe_49k.json"), 1)).count() == 0
