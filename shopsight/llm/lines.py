@@ -16,7 +16,7 @@ of doublings whatever the length of the runs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsight.session import freeze
@@ -26,26 +26,23 @@ LEAST_WORDS = 50
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
-
-
 def _borders(docs: DataFrame) -> DataFrame:
     """One row per border between lines with a word: the words and characters before it and the next line's name."""
-    filled = F.filter(_lines(F.col("_text")), lambda line: line.rlike(_WORD))
     facts = F.transform(
-        filled,
-        lambda line: F.struct(
+        F.split("_text", "\n"),
+        lambda line, k: F.struct(
             F.regexp_count(line, F.lit(_WORD)).cast("long").alias("words"),
             F.length(line).cast("long").alias("chars"),
             F.xxhash64(line).alias("name"),
+            k.alias("line"),
         ),
     )
-    end = F.expr("array(named_struct('words', 0L, 'chars', 0L, 'name', 0L))")
-    rows = docs.where(F.col("_text").rlike(_WORD)).select("_id", "_hash", F.posexplode(F.concat(facts, end)).alias("at", "line"))
+    filled = F.filter(facts, lambda fact: fact["words"] > 0)
+    end = F.array(F.struct(*[F.lit(0).cast("long").alias(c) for c in ("words", "chars", "name")], F.size(F.split("_text", "\n")).alias("line")))
+    rows = docs.where(F.col("_text").rlike(_WORD)).select("_id", "_hash", F.posexplode(F.concat(filled, end)).alias("at", "fact"))
     before = Window.partitionBy("_id", "_hash").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    totals = {c: F.coalesce(F.sum(f"line.{c}").over(before), F.lit(0)) for c in ("words", "chars")}
-    return rows.select("_id", "_hash", "at", F.col("line.name").alias("from_0"), *[v.alias(k) for k, v in totals.items()])
+    totals = {c: F.coalesce(F.sum(f"fact.{c}").over(before), F.lit(0)) for c in ("words", "chars")}
+    return rows.select("_id", "_hash", "at", "fact.line", F.col("fact.name").alias("from_0"), *[v.alias(k) for k, v in totals.items()])
 
 
 def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
@@ -57,12 +54,12 @@ def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
         second_half = F.lead(f"from_{k - 1}", 1 << (k - 1)).over(order)
         borders = borders.withColumn(f"from_{k}", F.xxhash64(f"from_{k - 1}", second_half))
     borders = borders.select(
-        "_id", "_hash", "at", "words", "chars",
+        "_id", "_hash", "at", "line", "words", "chars",
         F.array(*[f"from_{k}" for k in levels]).alias("starting"),
         F.array(*[F.lag(f"from_{k}", 1 << k).over(order) for k in levels]).alias("ending"),
         (-F.col("words")).alias("_back"),
     )
-    here = F.struct("at", "chars", "starting", "ending")
+    here = F.struct("at", "line", "chars", "starting", "ending")
     enough = (Window.unboundedPreceding, -least_words)
     borders = borders.select(
         "_id", "_hash", here.alias("here"),
@@ -74,7 +71,7 @@ def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
     lines = F.col("b.at") - F.col("a.at")
     level = F.floor(F.log2(lines.cast("double"))).cast("int")
     return pairs.select(
-        "_id", "_hash", F.col("a.at").alias("start"), F.col("b.at").alias("end"),
+        "_id", "_hash", F.col("a.line").alias("start"), F.col("b.line").alias("end"),
         F.xxhash64(lines, F.col("b.chars") - F.col("a.chars"), F.get("a.starting", level)).alias("head"),
         F.get("b.ending", level).alias("tail"),
     )
@@ -84,7 +81,7 @@ def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """``docs`` without the later copies of repeated runs of lines, and ``deleted_lines`` with the number deleted.
 
     Copies are ordered by key, then by place in the text.  Lines without a
-    word are passed over and stay.  Null texts stay null; rows equal in key and
+    word don't part a run; those in or right after a deleted run go with it.  Null texts stay null; rows equal in key and
     text count as one document and keep the same lines; a column
     ``deleted_lines`` of ``docs`` is replaced; no rows give no rows.
     """
@@ -96,10 +93,8 @@ def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     gone = later.groupBy("_id", "_hash").agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))).alias("_gone")
     )
-    lines = _lines(docs[text])
-    filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(_WORD))
-    places = F.transform("_gone", lambda k: F.get(filled, k))
-    left = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(places, i)), "\n")
+    # Only columns are used inside the filter: an expression there would run again for every line.
+    left = F.array_join(F.filter(F.split(docs[text], "\n"), lambda line, k: ~F.array_contains(gone["_gone"], k)), "\n")
     joined = docs.join(gone, docs[key].eqNullSafe(gone["_id"]) & (F.xxhash64(docs[text]) == gone["_hash"]), "left")
     kept = [F.when(gone["_gone"].isNull(), docs[c]).otherwise(left).alias(c) if c == text else docs[c] for c in docs.columns if c != "deleted_lines"]
     return joined.select(*kept, F.coalesce(F.size("_gone"), F.lit(0)).alias("deleted_lines"))

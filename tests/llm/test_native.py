@@ -18,7 +18,7 @@ def plain_deletion(docs: list[tuple], least: int) -> dict:
     docs = sorted(docs)
     lines = {d: [(i, x) for i, x in enumerate((t or "").split("\n")) if WORD.search(x)] for d, t in docs}
     seen, gone = set(), defaultdict(set)
-    for doc, _ in docs:
+    for doc, text in docs:
         own = lines[doc]
         for start in range(len(own)):
             words, run = 0, ()
@@ -27,7 +27,8 @@ def plain_deletion(docs: list[tuple], least: int) -> dict:
                 run += (own[end][1],)
                 if words >= least:
                     if run in seen:
-                        gone[doc] |= {i for i, _ in own[start : end + 1]}
+                        until = own[end + 1][0] if end + 1 < len(own) else len(text.split("\n"))
+                        gone[doc] |= set(range(own[start][0], until))
                     seen.add(run)
     return {d: None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone[d]) for d, t in docs}
 
