@@ -22,14 +22,14 @@ HIBERNATING = "Hibernating / Lost"
 OTHERS = "Others / Need Attention"
 
 # Persona rules on (r_score, f_score), first match wins; each entry is
-# (minimum R, maximum R, minimum F, maximum F, persona).
+# (minimum R, maximum R, minimum F, maximum F, persona); None is no maximum.
 PERSONA_RULES = [
-    (4, 5, 4, 5, CHAMPIONS),
-    (3, 5, 3, 5, LOYAL),
-    (4, 5, 1, 1, NEW),
-    (3, 5, 2, 2, PROMISING),
-    (2, 2, 3, 5, AT_RISK),
-    (1, 1, 4, 5, CANT_LOSE),
+    (4, None, 4, None, CHAMPIONS),
+    (3, None, 3, None, LOYAL),
+    (4, None, 1, 1, NEW),
+    (3, None, 2, 2, PROMISING),
+    (2, 2, 3, None, AT_RISK),
+    (1, 1, 4, None, CANT_LOSE),
     (2, 2, 1, 2, ABOUT_TO_SLEEP),
     (1, 1, 1, 2, HIBERNATING),
 ]
@@ -47,8 +47,8 @@ EXECUTIVE = ("Executive Outreach", "Feedback survey + customized high-value offe
 SUPPRESS = ("Suppress / Low-Cost Ads", "Exclude from paid campaigns to save marketing budget.")
 
 
-def _between(c: Column, lo: int, hi: int) -> Column:
-    return (c >= lo) & (c <= hi)
+def _between(c: Column, lo: int, hi: int | None) -> Column:
+    return c >= lo if hi is None else (c >= lo) & (c <= hi)
 
 
 def persona(r_score: str = "r_score", f_score: str = "f_score") -> Column:

@@ -49,8 +49,8 @@ def spend_training_set(gold: DataFrame) -> DataFrame:
     )
 
 
-def _hash_key(seed: int) -> F.Column:
-    return F.xxhash64(F.lit(seed), F.col("customer_id"))
+def _hash_key(seed: int, purpose: str) -> F.Column:
+    return F.xxhash64(F.lit(purpose), F.lit(seed), F.col("customer_id"))
 
 
 def split_quotas(class_sizes: dict, test_share: float) -> dict:
@@ -75,9 +75,9 @@ def stratified_split(
 
     Within a class the test rows are those with the smallest seeded hash of
     the customer id (ties by id).  With ``label=None`` the split is not
-    stratified.
+    stratified, and independent of a stratified one with the same seed.
     """
-    keyed = df.withColumn("_h", _hash_key(seed)).withColumn(
+    keyed = df.withColumn("_h", _hash_key(seed, label or "all")).withColumn(
         "_stratum", F.col(label).cast("long") if label else F.lit(0).cast("long")
     )
     sizes = {

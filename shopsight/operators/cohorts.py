@@ -93,14 +93,11 @@ def retention_matrix(retention: DataFrame, max_index: int, value: str = "retenti
 def approx_cohort_activity(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Cohort cells with a HyperLogLog estimate of their distinct customers.
 
-    Cohort assignment stays exact (each line joins its customer's cohort);
-    each task keeps one sketch per cell, so the shuffle carries sketches
-    rather than customer ids however long the history.
+    Cohort assignment stays exact and starts from distinct (customer, month)
+    pairs, so no line is joined; each task keeps one sketch per cell.
     """
-    firsts = first_purchase(sales).select("customer_id", "cohort_month")
     return (
-        sales.join(firsts, "customer_id")
-        .withColumn("cohort_index", months_elapsed(month_start("invoice_ts"), "cohort_month"))
+        cohort_cells(customer_months(sales))
         .groupBy("cohort_month", "cohort_index")
         .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers_est"))
     )

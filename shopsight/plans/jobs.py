@@ -3,8 +3,9 @@
 Each function stores its tables under the session's shared checkpoint
 folder (see :func:`shopsight.session.store_dir`), running the stages it
 depends on first.  Within one Spark application a stage runs once per source
-folder and parameter set, so the models are fitted once and shared by every
-job and report that needs them.
+folder, state of its invoice lines and parameter set, so the models are fitted
+once and shared by every job and report that needs them, and every job runs
+again after lines have changed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsight.config import ChurnParams, RunParams, SpendParams
 from shopsight.plans import stages
 from shopsight.session import store_dir
-from shopsight.sources.tables import read_invoice_lines, read_table
+from shopsight.sources.tables import read_invoice_lines, read_table, source_version
 
 _DONE: dict[tuple, object] = {}
 
@@ -30,7 +31,8 @@ def once(spark: SparkSession, key: tuple, run: Callable[[], object]) -> object:
 
 
 def _store(spark: SparkSession, source_dir: str) -> str:
-    return store_dir(spark, source_dir)
+    """The store of the invoice lines as they are now; changed lines get a store of their own."""
+    return store_dir(spark, source_dir, f"store-{source_version(spark, source_dir, 'invoice_lines')}")
 
 
 def ensure_warehouse(spark: SparkSession, source_dir: str) -> str:

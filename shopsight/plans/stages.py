@@ -39,7 +39,7 @@ from shopsight.config import (
     RunParams,
     SpendParams,
 )
-from shopsight.functions.columns import month_start
+from shopsight.functions.columns import month_start, months_elapsed
 from shopsight.models import churn as churn_models
 from shopsight.models import spend as spend_models
 from shopsight.models.features import (
@@ -93,6 +93,7 @@ def store_fact(fact: DataFrame, store: str) -> DataFrame:
         fact.withColumn("order_month", month_start("invoice_ts"))
         .sortWithinPartitions("order_month", "invoice_ts")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # months without lines go too
         .partitionBy("order_month")
         .parquet(path)
     )
@@ -124,7 +125,8 @@ def cohort_retention_job(spark: SparkSession, store: str) -> DataFrame:
     sales = wh.sales_from_fact(read_fact(spark, store))
     activity = cohort_ops.cohort_activity(sales)
     long = replace_table(cohort_ops.cohort_retention(activity), store, "cohort_retention")
-    span = long.agg(F.max("cohort_index").alias("k")).first()["k"]
+    months = sales.agg(month_start(F.max("invoice_ts")).alias("last"), month_start(F.min("invoice_ts")).alias("first"))
+    span = months.select(months_elapsed("last", "first").alias("k")).first()["k"]
     replace_table(cohort_ops.retention_matrix(long, int(span or 0)), store, "cohort_matrix")
     return long
 

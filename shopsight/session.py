@@ -32,9 +32,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only when it is unset
-    does this pick one: a fresh temporary folder in local mode, where the
-    driver's disk is the only disk, and a folder under the warehouse
-    directory otherwise.
+    does this pick one, and only in local mode, where the driver's disk is the
+    only disk; elsewhere it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,8 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if sc.master.startswith("local"):
             configured = tempfile.mkdtemp(prefix="shopsight-checkpoints-")
         else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            configured = warehouse.rstrip("/") + "/_shopsight_checkpoints"
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from shopsight.schema import RAW_LINE_COLUMNS
 
-FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Matched against the payload with a comma before it, so that every field begins with one.
+FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 FIELDS = [
     "invoice",
     "stock_code",
@@ -41,7 +42,7 @@ REASONS = ["empty", "field_count", "invoice", "quantity", "timestamp", "price",
 
 def split_fields(payload: Column) -> Column:
     """Array of the payload's fields, quotes removed."""
-    raw = F.regexp_extract_all(payload, F.lit(FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), payload), F.lit(FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

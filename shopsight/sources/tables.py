@@ -17,6 +17,15 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def source_version(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A digest of the files of a source table: it changes when files are added, replaced or removed."""
+    files = read_source(spark, source_dir, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    digest = files.distinct().agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+    return (digest or "empty").lower()
+
+
 def read_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw invoice lines with the declared column types.
 

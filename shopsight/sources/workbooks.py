@@ -49,7 +49,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     few files.
     """
     names = files.select("file_name")
-    n = max(1, min(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), names.count()))
+    n = max(1, names.count())
     spread = files.select("file_name", "content").repartition(n, "file_name")
     return spread.mapInArrow(xlsx.parse_batches, PARSED)
 
@@ -93,7 +93,8 @@ def ingest_new(files: DataFrame, store: str, run_id: str | None = None) -> DataF
         f"{store}/quarantine/run={run}"
     )
     lines_of(parsed).drop("run").write.mode("overwrite").parquet(f"{store}/lines/run={run}")
-    parsed.select("file_name").distinct().write.mode("overwrite").parquet(f"{taken_path}/run={run}")
+    # Every file taken, also one that gave no line.
+    new.select("file_name").distinct().write.mode("overwrite").parquet(f"{taken_path}/run={run}")
     return stored_lines(spark, store)
 
 

@@ -58,7 +58,7 @@ from shopsight.plans.jobs import ensure_warehouse
 from shopsight.schema import FEED_RECORD, RAW_LINE_COLUMNS
 from shopsight.session import checkpoint_dir, store_dir
 from shopsight.sources import feed as feed_parse
-from shopsight.sources.tables import read_invoice_lines
+from shopsight.sources.tables import read_invoice_lines, source_version, table_path
 
 FEED_COLUMNS = ["feed_offset", "arrived_at", "till", *RAW_LINE_COLUMNS]
 
@@ -587,9 +587,10 @@ _RUNS: dict[tuple, FeedJob] = {}
 
 def feed_job(spark: SparkSession, source_dir: str) -> FeedJob:
     """The feed job over ``source_dir``'s feed and invoice lines, run up to the end of the feed."""
-    key = (spark.sparkContext.applicationId, source_dir)
+    history = source_version(spark, source_dir, "invoice_lines")
+    key = (spark.sparkContext.applicationId, source_dir, history, source_version(spark, source_dir, "line_feed"))
     if key not in _RUNS:
-        store = store_dir(spark, source_dir, "feed-v2")
+        store = store_dir(spark, source_dir, f"feed-{history}")
         warehouse = ensure_warehouse(spark, source_dir)
         job = FeedJob(
             spark,
@@ -597,7 +598,12 @@ def feed_job(spark: SparkSession, source_dir: str) -> FeedJob:
             history=read_invoice_lines(spark, source_dir),
             history_fact=f"{warehouse}/fact_orders",
         )
-        job.run(source_dir, file_glob="line_feed.parquet")
+        path = table_path(source_dir, "line_feed")
+        if any(file.endswith("/line_feed.parquet") for file in spark.read.parquet(path).inputFiles()):
+            # A stream reads folders only, so a single file is picked out of its folder.
+            job.run(source_dir, file_glob="line_feed.parquet")
+        else:
+            job.run(path)
         _RUNS[key] = job
     return _RUNS[key]
 
