@@ -38,6 +38,14 @@ FLOOR = 0.1
 END = np.uint64(0x1234567)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, count: int, kind) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, count * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+
+
 def _chunks(docs: DataFrame, chunk_tokens: int) -> DataFrame:
     """Documents put together: keys, roles and lengths, the distinct words, and every token as a place among them."""
 
@@ -46,7 +54,7 @@ def _chunks(docs: DataFrame, chunk_tokens: int) -> DataFrame:
 
         def row():
             words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-            packed = pa.compress(tokens.astype("<u4").tobytes(), "zstd", asbytes=True)
+            packed = _packed(tokens.astype("<u4"))
             columns = [pa.concat_arrays(keys)], [pa.concat_arrays(held)], [np.concatenate(sizes)], [words.tobytes()], [packed]
             kinds = pa.list_(keys[0].type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["keys", "held", "sizes", "words", "tokens"])
@@ -78,8 +86,7 @@ class _Chunk:
         self.sizes = np.array(row["sizes"], np.int64)
         self.held = np.array(row["held"], bool)
         self.words = np.frombuffer(row["words"], np.uint64)
-        total = int(self.sizes.sum())
-        self.tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * total, "zstd", asbytes=True), "<u4").astype(np.int64)
+        self.tokens = _unpacked(row["tokens"], int(self.sizes.sum()), "<u4").astype(np.int64)
         end = np.searchsorted(self.words, END)
         # Every text ends with the end token, so the token before a text is one too.
         self.before = np.concatenate([[end], self.tokens[:-1]])
@@ -142,8 +149,8 @@ def _answers(questions: DataFrame, learned_tokens: int) -> DataFrame:
             {
                 "chunk": table["chunk"],
                 "shard": table["shard"],
-                "words": pa.array([word_totals[b].tobytes() for b in by_chunk], pa.binary()),
-                "pairs": pa.array([codes[b].tobytes() for b in pairs_by_chunk], pa.binary()),
+                "words": pa.array([_packed(word_totals[b]) for b in by_chunk], pa.binary()),
+                "pairs": pa.array([_packed(codes[b]) for b in pairs_by_chunk], pa.binary()),
                 "vocabulary": pa.array(vocabulary, pa.int64()),
             }
         )
@@ -183,9 +190,9 @@ def score_documents(
         words, pairs = chunk.asked(chunk.word_shard), chunk.asked(chunk.pair_shard)
         for reply in right.to_pylist():
             if reply["shard"] in words:
-                counts[words[reply["shard"]]] = np.frombuffer(reply["words"], np.int64)
+                counts[words[reply["shard"]]] = _unpacked(reply["words"], len(words[reply["shard"]]), np.int64)
             if reply["shard"] in pairs:
-                codes[pairs[reply["shard"]]] = np.frombuffer(reply["pairs"], np.uint8)
+                codes[pairs[reply["shard"]]] = _unpacked(reply["pairs"], len(pairs[reply["shard"]]), np.uint8)
         share = (counts + FLOOR) / all_tokens
         together = from_code(codes)[chunk.pair_of] * n
         after = (together + PRIOR * share[chunk.tokens]) / (counts[chunk.before] + PRIOR)
