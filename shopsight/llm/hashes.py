@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 27
+# Of all strangers, one in so many passes while the table can still grow.
+BITS_EACH = 4096
 
 
 @dataclass
@@ -30,7 +32,7 @@ class HashFilter:
 def hash_filter(hashes: DataFrame, column: str) -> HashFilter:
     """The bit table of a column of 64-bit hashes, merged in Spark into at most ``MOST_BITS`` / 64 rows."""
     n = hashes.agg(F.approx_count_distinct(column)).first()[0]
-    bits = min(max(LEAST_BITS, 1 << int(16 * n).bit_length()), MOST_BITS)
+    bits = min(max(LEAST_BITS, 1 << int(BITS_EACH * n).bit_length()), MOST_BITS)
     shift = 64 - (bits.bit_length() - 1)
     slot = F.shiftrightunsigned(column, shift)
     cells = hashes.where(F.col(column).isNotNull()).groupBy(F.shiftright(slot, 6).alias("cell")).agg(
