@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions.columns import month_start, months_elapsed
+from shopsight.session import freeze
 
 
 def first_purchase(sales: DataFrame) -> DataFrame:
@@ -27,11 +28,11 @@ def first_purchase(sales: DataFrame) -> DataFrame:
 def assign_cohorts(sales: DataFrame) -> DataFrame:
     """Every valid sale line with its customer's cohort month, its own month and the months between.
 
-    The join key is the customer; adaptive execution splits a skewed account's
-    partition, and turns the join into a broadcast when the customer table is
-    measured small at run time.
+    The customers' first months are stored before the join: adaptive execution
+    splits a large account's partition only if neither side is still being
+    aggregated there.
     """
-    firsts = first_purchase(sales).select("customer_id", "cohort_month")
+    firsts = freeze(first_purchase(sales).select("customer_id", "cohort_month"))
     return (
         sales.join(firsts, "customer_id")
         .withColumn("order_month", month_start("invoice_ts"))

@@ -28,6 +28,18 @@ def union_periods(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def merge_sheets(lines: DataFrame) -> DataFrame:
+    """``lines`` without copies that another sheet delivers again.
+
+    A line stays as often as the sheet with most copies of it has it, so
+    repeats within one sheet are kept.
+    """
+    columns = [c for c in lines.columns if c != "sheet"]
+    copies = lines.groupBy(*columns, "sheet").agg(F.count(F.lit(1)).alias("_copies"))
+    most = copies.groupBy(*columns).agg(F.max("_copies").alias("_copies"))
+    return most.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*columns)
+
+
 def fact_orders(raw: DataFrame) -> DataFrame:
     """Identified, positively priced lines with their signed amount and cancellation flag.
 
@@ -111,4 +123,4 @@ def quality_audit(raw: DataFrame) -> DataFrame:
 def audit_long(audit: DataFrame) -> DataFrame:
     """The audit row shown transposed: one row per measure."""
     cols = audit.columns
-    return audit.unpivot([], cols, "measure", "rows")
+    return audit.unpivot([], cols, "measure", "row_count")

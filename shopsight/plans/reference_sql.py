@@ -291,7 +291,70 @@ SELECT g.feature, CAST(g.point AS INTEGER) AS point, g.x,
 FROM grid g JOIN vals v USING (feature)
 GROUP BY g.feature, g.point, g.x, g.n, g.h"""
 
+AUDIT_LONG = "UNPIVOT (" + QUALITY_AUDIT + """
+) ON total_raw_rows, missing_customer_rows, cancelled_rows, valid_sales_rows
+INTO NAME measure VALUE row_count"""
+
+MERGED_SHEETS = """
+WITH copies AS (
+    SELECT * EXCLUDE (sheet), sheet, count(*) AS n FROM invoice_lines GROUP BY ALL
+),
+most AS (
+    SELECT * EXCLUDE (sheet, n), max(n) AS n FROM copies GROUP BY ALL
+)
+SELECT * EXCLUDE (n, k) FROM (SELECT *, unnest(range(n)) AS k FROM most)"""
+
+MATCHED_CANCELLATIONS = "WITH" + _BASE + """,
+cancelled AS (
+    SELECT *, row_number() OVER () AS line FROM fact WHERE is_cancelled = 1
+),
+best AS (
+    SELECT c.line, max({'t': s.invoice_ts, 'i': s.invoice}) AS sale
+    FROM cancelled c JOIN sales s
+      ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code
+     AND s.invoice_ts <= c.invoice_ts AND s.quantity >= abs(c.quantity)
+    GROUP BY c.line
+)
+SELECT c.customer_id, c.invoice, c.stock_code, c.invoice_ts, c.quantity, c.total_price,
+       b.sale.i AS sale_invoice, b.sale.t AS sale_ts
+FROM cancelled c LEFT JOIN best b USING (line)"""
+
+PRODUCT_SALES = "WITH" + _BASE + """,
+texts AS (
+    SELECT stock_code, max(description COLLATE "binary") AS description FROM invoice_lines GROUP BY stock_code
+)
+SELECT f.stock_code, CAST(date_trunc('month', f.invoice_ts) AS DATE) AS order_month, any_value(t.description) AS description,
+       coalesce(sum(total_price) FILTER (WHERE is_cancelled = 0 AND quantity > 0), 0) AS sales_revenue,
+       coalesce(sum(total_price) FILTER (WHERE is_cancelled = 1), 0) AS cancelled_revenue,
+       coalesce(sum(total_price), 0) AS net_revenue
+FROM fact f LEFT JOIN texts t ON f.stock_code = t.stock_code
+GROUP BY 1, 2"""
+
+REPEAT_PURCHASES = "WITH" + GOLD_CTES + """,
+invoices AS (
+    SELECT customer_id, invoice, min(invoice_ts) AS start_ts FROM sales GROUP BY ALL
+),
+steps AS (
+    SELECT customer_id, epoch_us(start_ts) - epoch_us(lag(start_ts) OVER (PARTITION BY customer_id ORDER BY start_ts)) AS us FROM invoices
+),
+gaps AS (
+    SELECT persona, customer_id, us // 86400000000 AS days
+    FROM segmented LEFT JOIN (SELECT * FROM steps WHERE us IS NOT NULL) USING (customer_id)
+),
+own AS (
+    SELECT persona, customer_id, median(days) AS days FROM gaps GROUP BY ALL
+)
+SELECT g.*, o.repeat_customers, o.median_customer_days
+FROM (SELECT persona, count(days) AS intervals, median(days) AS median_days FROM gaps GROUP BY persona) g
+JOIN (SELECT persona, count(days) AS repeat_customers, median(days) AS median_customer_days FROM own GROUP BY persona) o
+USING (persona)"""
+
 QUERIES = {
+    "audit_long": AUDIT_LONG,
+    "merge_overlapping_sheets": MERGED_SHEETS,
+    "match_cancellations": MATCHED_CANCELLATIONS,
+    "sql_product_sales": PRODUCT_SALES,
+    "repeat_purchase_interval": REPEAT_PURCHASES,
     "fact_orders": FACT_ORDERS,
     "valid_sales": VALID_SALES,
     "dim_customer": DIM_CUSTOMER,

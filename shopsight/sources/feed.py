@@ -67,14 +67,20 @@ def parse_records(records: DataFrame) -> DataFrame:
     ts_ok = f["invoice_ts"].rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$") & f["invoice_ts"].try_cast(
         "timestamp_ntz"
     ).isNotNull()
+    # A number too long for its column is null here, and so rejected.
+    typed = {
+        "quantity": f["quantity"].try_cast("bigint"),
+        "price": f["price"].try_cast("decimal(18,4)"),
+        "customer_id": f["customer_id"].try_cast("bigint"),
+    }
     reason = (
         F.when(payload.isNull() | payload.rlike(r"^\s*$"), F.lit("empty"))
         .when(F.size("_fields") != len(FIELDS), F.lit("field_count"))
         .when(F.coalesce(f["invoice"], F.lit("")) == "", F.lit("invoice"))
-        .when(~f["quantity"].rlike(r"^-?\d+$"), F.lit("quantity"))
+        .when(~f["quantity"].rlike(r"^-?\d+$") | typed["quantity"].isNull(), F.lit("quantity"))
         .when(~ts_ok, F.lit("timestamp"))
-        .when(~f["price"].rlike(r"^-?\d+(\.\d{1,4})?$"), F.lit("price"))
-        .when(~f["customer_id"].rlike(r"^\d*$"), F.lit("customer_id"))
+        .when(~f["price"].rlike(r"^-?\d+(\.\d{1,4})?$") | typed["price"].isNull(), F.lit("price"))
+        .when((f["customer_id"] != "") & (~f["customer_id"].rlike(r"^\d+$") | typed["customer_id"].isNull()), F.lit("customer_id"))
     )
 
     def text(name: str) -> Column:
@@ -89,10 +95,10 @@ def parse_records(records: DataFrame) -> DataFrame:
         text("invoice").alias("invoice"),
         text("stock_code").alias("stock_code"),
         text("description").alias("description"),
-        f["quantity"].try_cast("bigint").alias("quantity"),
+        typed["quantity"].alias("quantity"),
         f["invoice_ts"].try_cast("timestamp_ntz").alias("invoice_ts"),
-        f["price"].try_cast("decimal(18,4)").alias("price"),
-        text("customer_id").try_cast("bigint").alias("customer_id"),
+        typed["price"].alias("price"),
+        typed["customer_id"].alias("customer_id"),
         text("country").alias("country"),
         F.sha2(F.concat_ws("\u0001", F.col("till"), payload), 256).alias("digest"),
     )

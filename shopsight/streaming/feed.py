@@ -148,7 +148,6 @@ _CUTOFFS = T.StructType(
 
 _READY = T.StructType([T.StructField("buckets", T.IntegerType())])
 LINES_PER_BUCKET = 5_000_000
-MAX_BUCKETS = 4096
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -168,15 +167,13 @@ def _overwrite(
     dynamic: bool = False,
     gather: bool = False,
 ) -> None:
-    """Write ``df`` over ``path``; with ``gather``, one task per partition value.
+    """Write ``df`` over ``path``; with ``gather``, few tasks per partition value.
 
-    Gathering writes one file per month or bucket instead of one per task and
-    value.  For bucketed tables that is the usual layout: choose the bucket
-    count so one bucket of the history's per-invoice table is a task's worth
-    of data (the default follows ``spark.sql.shuffle.partitions``).
+    Gathering writes few files per month or bucket instead of one per task and
+    value; adaptive execution gives a large month or bucket several tasks.
     """
     if gather and partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -219,7 +216,7 @@ class FeedJob:
         if self.history is None:
             return 1
         lines = self.history.count()
-        return max(1, min(MAX_BUCKETS, math.ceil(lines / LINES_PER_BUCKET)))
+        return max(1, math.ceil(lines / LINES_PER_BUCKET))
 
     def path(self, *parts: str) -> str:
         return "/".join([self.store, *parts])

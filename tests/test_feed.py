@@ -239,3 +239,18 @@ def test_reading_the_stored_fact_table_in_place_gives_the_same_tables(spark, sma
 
 def wh_fact_rows(history: pd.DataFrame) -> int:
     return int((history["customer_id"].notna() & (history["price"] > 0)).sum())
+
+
+def test_numbers_too_long_for_their_column_are_rejected(spark):
+    # Made-up feed records for the test.
+    long = "9" * 30
+    payloads = [
+        f"1,10001,Mug,{long},2024-01-01 10:00:00,1.5,7,France",
+        f"1,10001,Mug,1,2024-01-01 10:00:00,{long},7,France",
+        f"1,10001,Mug,1,2024-01-01 10:00:00,1.5,{long},France",
+        "1,10001,Mug,1,2024-01-01 10:00:00,1.5,,France",
+    ]
+    rows = [(k, None, "t", p) for k, p in enumerate(payloads)]
+    records = spark.createDataFrame(rows, "feed_offset bigint, arrived_at timestamp_ntz, till string, payload string")
+    got = {r["feed_offset"]: r["reason"] for r in feed_parse.parse_records(records).collect()}
+    assert got == {0: "quantity", 1: "price", 2: "customer_id", 3: None}

@@ -5,10 +5,15 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from shopsight.plans import batch, jobs
+from shopsight.plans import batch, history, jobs
 from shopsight.plans.reference_sql import QUERIES
 
 PLANS = {
+    "audit_long": history.audit_long,
+    "merge_overlapping_sheets": history.merge_overlapping_sheets,
+    "match_cancellations": history.match_cancellations,
+    "sql_product_sales": history.sql_product_sales,
+    "repeat_purchase_interval": history.repeat_purchase_interval,
     "fact_orders": batch.fact_orders,
     "valid_sales": batch.valid_sales,
     "dim_customer": batch.dim_customer,
@@ -49,7 +54,10 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_rows(got, want, rel=1e-7)
 
 
-@pytest.mark.parametrize("name", ["rfm_segmentation_job", "holdout_labels_job", "dim_product", "cohort_matrix"])
+@pytest.mark.parametrize("name", [
+    "rfm_segmentation_job", "holdout_labels_job", "dim_product", "cohort_matrix",
+    "audit_long", "merge_overlapping_sheets", "match_cancellations", "sql_product_sales", "repeat_purchase_interval",
+])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = PLANS[name](spark, odd)
     want = duck(odd).execute(QUERIES[name])
