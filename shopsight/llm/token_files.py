@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.range_coder import decode, encode
 from shopsight.llm.tokens import read_tokenizer, text_encoder, text_slices
-from shopsight.session import store_dir
+from shopsight.session import freeze, store_dir
 from shopsight.sources.tables import read_source
 
 FILE_IDS = 2_000_000
@@ -95,9 +95,9 @@ def stored_documents(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["part", "file", "key", "inside", "n_tokens", "ids_crc32"])
 
     kind = files.schema["keys"].dataType.elementType.simpleString()
-    found = files.select("part", "file", "keys", "sizes", "ids").mapInArrow(
-        read, f"part int, file int, key {kind}, inside bigint, n_tokens bigint, ids_crc32 bigint"
-    )
+    schema = f"part int, file int, key {kind}, inside bigint, n_tokens bigint, ids_crc32 bigint"
+    # Stored, so that the files are decoded once however the join below is planned.
+    found = freeze(files.select("part", "file", "keys", "sizes", "ids").mapInArrow(read, schema))
     sizes = files.select("part", "file", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
     earlier = (Window.unboundedPreceding, -1)
     # One row for each task that wrote files.

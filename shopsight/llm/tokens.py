@@ -71,7 +71,44 @@ class ByteEncoder:
         return np.concatenate([np.zeros(0, np.uint32), *parts]), np.array(ends)
 
 
-def text_encoder(definition: str) -> ByteEncoder | PieceEncoder:
+class EndedWordEncoder:
+    """Encodes texts by a byte-level definition that drops case and white space and marks the ends of words.
+
+    No word holds a blank, so a blank stands for the mark and tiktoken can
+    merge the vocabulary.  Texts beyond ``PLAIN`` characters take the way of
+    ``PieceEncoder``.
+    """
+
+    PLAIN = re.compile(r"[\x00-\x7fÀ-ÖØ-öø-ÿ‐-‧]*+")
+    WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[^ \t-\ra-zß-öø-ÿ0-9]+")
+
+    def __init__(self, definition: str, parsed: dict) -> None:
+        named, of = {t["content"] for t in parsed["added_tokens"]}, _byte_characters()
+        mark = parsed["model"]["end_of_word_suffix"]
+        ranks = {
+            bytes(of[c] for c in token.removesuffix(mark)) + b" " * token.endswith(mark): n
+            for token, n in parsed["model"]["vocab"].items() if token not in named
+        }
+        self.encoding = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.others = PieceEncoder(definition, lower=True)
+
+    def __call__(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        parts, others, end = [], [], np.array([end_id], np.uint32)
+        for k, text in enumerate(texts):
+            text = text or ""
+            if "<|" not in text and self.PLAIN.fullmatch(text):
+                words = " ".join([*self.WORDS.findall(text.lower()), ""])
+                parts.append(np.array([*self.encoding.encode_ordinary(words), end_id], np.uint32))
+            else:
+                parts.append(end)
+                others.append(k)
+        ids, begins = self.others([texts[k] for k in others], end_id)
+        for k, a, b in zip(others, begins.tolist(), begins[1:].tolist(), strict=False):
+            parts[k] = ids[a:b]
+        return np.concatenate([np.zeros(0, np.uint32), *parts]), np.cumsum([0, *map(len, parts)])
+
+
+def text_encoder(definition: str) -> ByteEncoder | EndedWordEncoder | PieceEncoder:
     """The encoder of a definition.
 
     Called with texts and an end token, it returns all ids back to back, each
@@ -82,7 +119,8 @@ def text_encoder(definition: str) -> ByteEncoder | PieceEncoder:
     steps = (parsed["normalizer"] or {}).get("normalizers", [])
     if not parsed["normalizer"] and parsed["pre_tokenizer"]["type"] == "ByteLevel" and not parsed["pre_tokenizer"]["add_prefix_space"]:
         return ByteEncoder(parsed)
-    return PieceEncoder(definition, lower=any(s["type"] == "Lowercase" for s in steps))
+    lower = any(s["type"] == "Lowercase" for s in steps)
+    return EndedWordEncoder(definition, parsed) if lower and parsed["model"]["end_of_word_suffix"] else PieceEncoder(definition, lower)
 
 
 class PieceEncoder:
