@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -90,7 +91,11 @@ class EndedWordEncoder:
             for token, n in parsed["model"]["vocab"].items() if token not in named
         }
         self.encoding = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-        self.others = PieceEncoder(definition, lower=True)
+        self.definition = definition
+
+    @cached_property
+    def others(self) -> PieceEncoder:
+        return PieceEncoder(self.definition, lower=True)
 
     def __call__(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         parts, others, end = [], [], np.array([end_id], np.uint32)
@@ -102,7 +107,7 @@ class EndedWordEncoder:
             else:
                 parts.append(end)
                 others.append(k)
-        ids, begins = self.others([texts[k] for k in others], end_id)
+        ids, begins = self.others([texts[k] for k in others], end_id) if others else (end, np.zeros(1, np.int64))
         for k, a, b in zip(others, begins.tolist(), begins[1:].tolist(), strict=False):
             parts[k] = ids[a:b]
         return np.concatenate([np.zeros(0, np.uint32), *parts]), np.cumsum([0, *map(len, parts)])
