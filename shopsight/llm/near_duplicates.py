@@ -14,7 +14,8 @@ however long the documents.
 Documents with equal sets are one node.  Nodes with a common signature are
 first compared with one leader only; that joins large groups of copies in a
 number of comparisons that grows with the group, not with its square.  Then
-nodes that share a signature and aren't joined yet are compared directly.
+nodes that share a signature and aren't joined yet are compared directly, once
+for all signatures that the same nodes share.
 
 Frequent passages can fill a partition of unrelated documents alike.  So every
 node carries a sketch: the parity of its shingles in ``SKETCH_BITS`` places.
@@ -225,9 +226,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     stars = stars.join(facts, "node").join(others, "other_node").where(_alike("other_", percent))
     links = _links(stars.select(F.col("other_node").alias("a"), F.col("node").alias("b")), texts, percent)
     joined = connected_components(links)
-    # Whoever shares a signature without being joined yet.
-    placed = members.join(joined, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
-    apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    # Whoever shares a signature without being joined yet.  Leaders have met everyone there, and
+    # of signatures with the same nodes one is enough.
+    placed = members.where("node <> leader").join(joined, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+    nodes_there = F.struct(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"h{k}") for k in (1, 2)])
+    apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), nodes_there.alias("nodes"))
+    apart = apart.where("low < high").groupBy("nodes").agg(F.min("signature").alias("signature"))
     placed = freeze(placed.join(apart.select("signature"), "signature").join(facts, "node"))
     others = placed.select("signature", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "signature"])
     meet = (placed.signature == others.signature) & (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
