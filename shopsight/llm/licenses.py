@@ -24,7 +24,8 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 # Label, keyword that every text with the licence has, and its name as a pattern over words.
 LICENSES = [
-    ("mit", "mit", "mit|mit expat|expat"),
+    ("mit", "mit", "mit|mit expat"),
+    ("mit", "expat", "expat"),
     ("mit-0", "mit", "mit 0|mit no attribution"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
@@ -85,7 +86,11 @@ WAYS = [
     (0.6, "licen", "(?:{})(?: international| unported)? licen[sc]e"),
 ]
 
-_GATE = r"licen[sc]|spdx|cc by"
+
+def _gate() -> str:
+    """Matches exactly the texts in which a phrase or a signature does: one search for all of them."""
+    names = "|".join(name for _, _, name in LICENSES)
+    return f"(?<= )(?:{'|'.join([*PHRASES, *(way.format(names) for _, _, way in WAYS)])})(?= )"
 
 
 def signatures() -> list[tuple[str, str, str, str, float]]:
@@ -172,7 +177,7 @@ def license_mentions(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     rows = docs.select(docs[key].alias("_key"), F.when(trimmed == "", " ").otherwise(F.concat(F.lit(" "), trimmed, F.lit(" "))).alias("_text"))
     body = F.col("_text")
     phrase = F.lit(f"(?<= )(?:{'|'.join(PHRASES)})(?= )")
-    gate = body.rlike(_GATE)
+    gate = body.rlike(_gate())
     rows = rows.select(
         "_key", _words(body).alias("n_words"),
         F.when(gate, F.split(body, phrase, -1)).alias("gaps"),

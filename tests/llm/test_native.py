@@ -132,6 +132,10 @@ LICENSE_LINES = {
     "Apache License, Version 2.0": "apache-2",
     "This page is available under a CC BY-NC-SA 4.0 license": "cc-by-nc,cc-by-nc-sa",
     "Distributed under the terms of the Mozilla Public License 2.0": "mpl-2",
+    "Released under the GPL v3": "gpl-3",
+    "distributed under CC0": "cc0",
+    "It is available under Creative Commons Attribution 4.0.": "cc-by",
+    "Expat license": "mit",
     "We met the licensed driver mit dem Auto": "",
     "": "",
 }
