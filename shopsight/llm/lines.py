@@ -39,7 +39,9 @@ def _borders(docs: DataFrame) -> DataFrame:
     )
     filled = F.filter(facts, lambda fact: fact["words"] > 0)
     end = F.array(F.struct(*[F.lit(0).cast("long").alias(c) for c in ("words", "chars", "name")], F.size(F.split("_text", "\n")).alias("line")))
-    rows = docs.where(F.col("_text").rlike(_WORD)).select("_id", "_hash", F.posexplode(F.concat(filled, end)).alias("at", "fact"))
+    texts = docs.where(F.col("_text").rlike(_WORD)).select("_id", "_hash", F.concat(filled, end).alias("facts"))
+    # Repeated rows are one document: their borders would mix in the windows.
+    rows = texts.dropDuplicates(["_id", "_hash"]).select("_id", "_hash", F.posexplode("facts").alias("at", "fact"))
     before = Window.partitionBy("_id", "_hash").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     totals = {c: F.coalesce(F.sum(f"fact.{c}").over(before), F.lit(0)) for c in ("words", "chars")}
     return rows.select("_id", "_hash", "at", "fact.line", F.col("fact.name").alias("from_0"), *[v.alias(k) for k, v in totals.items()])

@@ -42,7 +42,9 @@ def test_later_copies_of_line_runs_go(spark):
         assert result == plain_deletion(docs, least), least
     assert delete_repeated_lines(frame.limit(0)).count() == 0
     repeated = frame.union(frame)
-    assert delete_repeated_lines(repeated, least_words=3).count() == 2 * len(docs)
+    for least in (3, 5, 6):
+        found = [(r.doc_id, r.text) for r in delete_repeated_lines(repeated, least_words=least).collect()]
+        assert sorted(found, key=str) == sorted([*plain_deletion(docs, least).items()] * 2, key=str), least
 
 
 def test_later_copies_of_passages_go_from_the_corpus(spark, odd):
