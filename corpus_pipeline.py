@@ -32,18 +32,33 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return kept.where((F.col("deleted_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``docs`` with a number of its own for every row, stored so that all later reads see the same ones.
+
+    Ids can be missing or repeated, so they don't tell which rows to remove.
+    """
+    path = f"{store_dir(spark, sf_dir, 'corpus')}/{uuid.uuid4().hex}"
+    docs.withColumn("_number", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    return docs.join(unwanted.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(unwanted.select("_number"), "_number", "left_anti").drop("_number")
 
 
 def ngram_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("component_id <> doc_id"))
+    """One document of each group of near duplicates: the one with the smallest id, if any has one."""
+    rows = _numbered(spark, docs, sf_dir)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_number")
+    groups = near_duplicates(rows.select(order.alias("_order"), "text"), key="_order")
+    return _without(rows, groups.where("component_id <> _order").select("_order._number"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a substantial part of the benchmark."""
-    return _without(docs, benchmark_overlap(docs, read_source(spark, sf_dir, "benchmark")).where("contaminated"))
+    rows = _numbered(spark, docs, sf_dir)
+    overlap = benchmark_overlap(rows, read_source(spark, sf_dir, "benchmark"), key="_number")
+    return _without(rows, overlap.where("contaminated"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
