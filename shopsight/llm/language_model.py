@@ -1,21 +1,25 @@
-"""Score documents with a word-pair language model learned from the corpus.
+"""Score documents with a language model of word triples learned from the corpus.
 
 Neither the model nor the vocabulary has to fit into one machine:
 
 1. Tasks put documents together in chunks of about ``CHUNK_TOKENS`` tokens and
-   list each chunk's distinct words and pairs of neighbouring words with how
-   often the learning documents have them.
-2. Words and pairs are dealt to shards by hash.  A shard adds up the counts of
-   all chunks, builds a trie of its pairs, and answers each chunk in the order
-   it asked: exact counts for words, one byte for the probability of a pair.
+   list each chunk's distinct words, pairs and triples of neighbouring words
+   with how often the learning documents have them.
+2. All of them are dealt to shards by hash.  A shard adds up the counts of all
+   chunks, builds a trie of its triples, and answers each chunk in the order it
+   asked: exact counts for words and pairs, one byte for the probability of a
+   triple.
 3. Every chunk scores its documents with the answers.
 
-Pairs are dealt one by one, so a frequent context spreads over all shards, and
-a frequent pair arrives once from each chunk.
+Pairs and triples are dealt one by one, so a frequent context spreads over all
+shards, and a frequent pair arrives once from each chunk.
 
-A word w after a word u has the probability
-(c(u, w) + m p(w)) / (c(u) + m), where c counts in the learning documents,
-p(w) is the smoothed share of w among all tokens and m is ``PRIOR``.
+A word w after a word v has the probability
+p(w | v) = (c(v, w) + m p(w)) / (c(v) + m), where c counts in the learning
+documents, p(w) is the smoothed share of w among all tokens and m is ``PRIOR``.
+After two words u and v it has the probability
+(c(u, v, w) + m p(w | v)) / (c(u, v) + m), so the fewer times both were seen,
+the more the pair decides.  The first word of a text has only p(w | v).
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.ngram_trie import PairTrie, from_code, to_code
+from shopsight.llm.ngram_trie import TripleTrie, from_code, to_code
 from shopsight.llm.words import RollingHash, find_words, lower_table, mix, slices, spaced_words
 from shopsight.session import freeze
 from shopsight.sources.tables import read_source
@@ -80,7 +84,7 @@ def _chunks(docs: DataFrame, chunk_tokens: int) -> DataFrame:
 
 
 class _Chunk:
-    """The tokens of a stored chunk, and the distinct words and pairs it asks about."""
+    """The tokens of a stored chunk, and the distinct words, pairs and triples it asks about."""
 
     def __init__(self, row: dict, shards: int) -> None:
         self.sizes = np.array(row["sizes"], np.int64)
@@ -92,9 +96,16 @@ class _Chunk:
         self.before = np.concatenate([[end], self.tokens[:-1]])
         short = self.words >> np.uint64(32)
         self.pairs, self.pair_of = np.unique((short[self.before] << np.uint64(32)) | short[self.tokens], return_inverse=True)
+        # The tokens with two words before them in their text.
+        later = np.ones(len(self.tokens), bool)
+        later[np.cumsum(self.sizes) - self.sizes] = False
+        self.later = np.flatnonzero(later)
+        triples, self.triple_of = np.unique(self.pair_of[self.later - 1] * len(self.words) + self.tokens[self.later], return_inverse=True)
+        self.contexts, self.last = self.pairs[triples // len(self.words)], short[triples % len(self.words)].astype("<u4")
         with np.errstate(over="ignore"):
-            self.word_shard, self.pair_shard = (
-                (mix(x + np.uint64(1)) >> np.uint64(33)).astype(np.int64) % shards for x in (self.words, self.pairs)
+            self.word_shard, self.pair_shard, self.triple_shard = (
+                (mix(x + np.uint64(1)) >> np.uint64(33)).astype(np.int64) % shards
+                for x in (self.words, self.pairs, mix(self.contexts) + self.last)
             )
 
     def asked(self, of_shard: np.ndarray):
@@ -105,8 +116,20 @@ class _Chunk:
         return {int(of_shard[g[0]]): g for g in groups}
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers with their bytes of equal weight together, which compresses sorted and small ones."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
+_ASKED = ["words", "word_counts", "pairs", "pair_counts", "contexts", "last", "triple_counts"]
+
+
 def _questions(chunks: DataFrame, shards: int) -> DataFrame:
-    """For every chunk and shard: the words and pairs asked about, with their counts in learning documents."""
+    """For every chunk and shard: the words, pairs and triples asked about, with their counts in learning documents."""
 
     def ask(batches):
         for batch in batches:
@@ -115,47 +138,59 @@ def _questions(chunks: DataFrame, shards: int) -> DataFrame:
                 learned = np.repeat(~chunk.held, chunk.sizes)
                 word_counts = np.bincount(chunk.tokens[learned], minlength=len(chunk.words))
                 pair_counts = np.bincount(chunk.pair_of[learned], minlength=len(chunk.pairs))
-                words, pairs = chunk.asked(chunk.word_shard), chunk.asked(chunk.pair_shard)
+                triple_counts = np.bincount(chunk.triple_of[learned[chunk.later]], minlength=len(chunk.last))
+                words, pairs, triples = (chunk.asked(x) for x in (chunk.word_shard, chunk.pair_shard, chunk.triple_shard))
                 none = np.zeros(0, np.int64)
-                for shard in sorted({*words, *pairs}):
-                    w, p = words.get(shard, none), pairs.get(shard, none)
-                    # Bytes of equal weight lie together, which compresses the sorted contexts.
-                    planes = chunk.pairs[p].view(np.uint8).reshape(-1, 8).T.tobytes()
-                    fields = [shard, row["chunk"], chunk.words[w].tobytes(), word_counts[w].astype("<u4").tobytes(), planes, pair_counts[p].astype("<u4").tobytes()]
-                    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
-                    yield pa.RecordBatch.from_arrays([pa.array([f], t) for f, t in zip(fields, kinds, strict=True)], ["shard", "chunk", "words", "word_counts", "pairs", "pair_counts"])
+                for shard in sorted({*words, *pairs, *triples}):
+                    w, p, t = (x.get(shard, none) for x in (words, pairs, triples))
+                    asked = [
+                        chunk.words[w].tobytes(), word_counts[w].astype("<u4").tobytes(),
+                        _planes(chunk.pairs[p]), _planes(pair_counts[p].astype("<u4")),
+                        _planes(chunk.contexts[t]), chunk.last[t].tobytes(), _planes(triple_counts[t].astype("<u4")),
+                    ]
+                    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * len(asked)]
+                    yield pa.RecordBatch.from_arrays([pa.array([f], t) for f, t in zip([shard, row["chunk"], *asked], kinds, strict=True)], ["shard", "chunk", *_ASKED])
 
-    return chunks.mapInArrow(ask, "shard bigint, chunk bigint, words binary, word_counts binary, pairs binary, pair_counts binary")
+    return chunks.mapInArrow(ask, f"shard bigint, chunk bigint, {', '.join(f'{c} binary' for c in _ASKED)}")
 
 
 def _answers(questions: DataFrame, learned_tokens: int) -> DataFrame:
-    """What the shards know about the words and pairs of each chunk; ``vocabulary`` counts a shard's words once."""
+    """What the shards know about the words, pairs and triples of each chunk; ``vocabulary`` counts a shard's words once."""
 
-    def total(rows: list[dict], keys: list[np.ndarray], counts: str):
+    def total(keys: list[np.ndarray], counts: list[np.ndarray]):
         distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
-        times = np.concatenate([np.frombuffer(r[counts], "<u4") for r in rows])
-        return distinct, np.bincount(back, times, len(distinct)).astype(np.int64), np.split(back, np.cumsum([len(k) for k in keys])[:-1])
+        times = np.bincount(back, np.concatenate(counts), len(distinct)).astype(np.int64)
+        return distinct, times, np.split(back, np.cumsum([len(k) for k in keys])[:-1])
+
+    def triple_codes(rows: list[dict]) -> list[np.ndarray]:
+        last = [np.frombuffer(r["last"], "<u4") for r in rows]
+        contexts, place = np.unique(np.concatenate([_from_planes(r["contexts"], np.uint64) for r in rows]), return_inverse=True)
+        triples = (place.astype(np.uint64) << np.uint64(32)) | np.concatenate(last)
+        triples = np.split(triples, np.cumsum([len(x) for x in last])[:-1])
+        triples, totals, by_chunk = total(triples, [_from_planes(r["triple_counts"], "<u4") for r in rows])
+        pairs, words = contexts[(triples >> np.uint64(32)).astype(np.int64)], triples & np.uint64(0xFFFFFFFF)
+        learned = totals > 0
+        trie = TripleTrie(TripleTrie.pack(pairs[learned], words[learned], to_code(totals[learned] / learned_tokens)))
+        codes = trie.find(pairs, words)
+        return [codes[b] for b in by_chunk]
 
     def answer(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        _, word_totals, by_chunk = total(rows, [np.frombuffer(r["words"], np.uint64) for r in rows], "word_counts")
-        pairs = [np.ascontiguousarray(np.frombuffer(r["pairs"], np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1) for r in rows]
-        pairs, pair_totals, pairs_by_chunk = total(rows, pairs, "pair_counts")
-        learned = pair_totals > 0
-        trie = PairTrie(PairTrie.pack(pairs[learned], to_code(pair_totals[learned] / learned_tokens)))
-        codes = trie.find(pairs)
+        _, word_totals, by_chunk = total([np.frombuffer(r["words"], np.uint64) for r in rows], [np.frombuffer(r["word_counts"], "<u4") for r in rows])
+        _, pair_totals, pairs_by_chunk = total([_from_planes(r["pairs"], np.uint64) for r in rows], [_from_planes(r["pair_counts"], "<u4") for r in rows])
         vocabulary = [int((word_totals > 0).sum()), *[0] * (len(rows) - 1)]
         return pa.table(
             {
                 "chunk": table["chunk"],
                 "shard": table["shard"],
                 "words": pa.array([_packed(word_totals[b]) for b in by_chunk], pa.binary()),
-                "pairs": pa.array([_packed(codes[b]) for b in pairs_by_chunk], pa.binary()),
+                "pairs": pa.array([_packed(pair_totals[b]) for b in pairs_by_chunk], pa.binary()),
+                "triples": pa.array([_packed(codes) for codes in triple_codes(rows)], pa.binary()),
                 "vocabulary": pa.array(vocabulary, pa.int64()),
             }
         )
 
-    return questions.groupBy("shard").applyInArrow(answer, "chunk bigint, shard bigint, words binary, pairs binary, vocabulary bigint")
+    return questions.groupBy("shard").applyInArrow(answer, "chunk bigint, shard bigint, words binary, pairs binary, triples binary, vocabulary bigint")
 
 
 def score_documents(
@@ -166,7 +201,7 @@ def score_documents(
     chunk_tokens: int = CHUNK_TOKENS,
     shard_pairs: int = SHARD_PAIRS,
 ) -> DataFrame:
-    """One row per row of ``docs`` with its log10 probability under the pair model and under single words.
+    """One row per row of ``docs`` with its log10 probability under the triple model and under single words.
 
     The model learns from the rows where the condition ``held_out`` isn't true.
     Null and empty texts are the end token alone; repeated rows count as often
@@ -186,16 +221,22 @@ def score_documents(
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         chunk = _Chunk(row, shards)
-        counts, codes = np.zeros(len(chunk.words), np.int64), np.zeros(len(chunk.pairs), np.uint8)
-        words, pairs = chunk.asked(chunk.word_shard), chunk.asked(chunk.pair_shard)
+        counts, together, codes = (np.zeros(len(x), t) for x, t in ((chunk.words, np.int64), (chunk.pairs, np.int64), (chunk.last, np.uint8)))
+        words, pairs, triples = (chunk.asked(x) for x in (chunk.word_shard, chunk.pair_shard, chunk.triple_shard))
         for reply in right.to_pylist():
             if reply["shard"] in words:
                 counts[words[reply["shard"]]] = _unpacked(reply["words"], len(words[reply["shard"]]), np.int64)
             if reply["shard"] in pairs:
-                codes[pairs[reply["shard"]]] = _unpacked(reply["pairs"], len(pairs[reply["shard"]]), np.uint8)
+                together[pairs[reply["shard"]]] = _unpacked(reply["pairs"], len(pairs[reply["shard"]]), np.int64)
+            if reply["shard"] in triples:
+                codes[triples[reply["shard"]]] = _unpacked(reply["triples"], len(triples[reply["shard"]]), np.uint8)
         share = (counts + FLOOR) / all_tokens
-        together = from_code(codes)[chunk.pair_of] * n
+        together = together[chunk.pair_of]
         after = (together + PRIOR * share[chunk.tokens]) / (counts[chunk.before] + PRIOR)
+        context = together[chunk.later - 1]
+        # A rounded probability can stand for more triples than there are pairs.
+        all_three = np.minimum(from_code(codes)[chunk.triple_of] * n, context)
+        after[chunk.later] = (all_three + PRIOR * after[chunk.later]) / (context + PRIOR)
         begins = np.concatenate([[0], np.cumsum(chunk.sizes)[:-1]])
         return pa.table(
             {

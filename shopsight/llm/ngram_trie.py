@@ -1,7 +1,7 @@
-"""A compact table of word pairs and their probabilities.
+"""Compact tables of word pairs and triples and their probabilities.
 
 The first level holds the contexts, the second the words that follow each, both
-in increasing order.  Such sequences take little room in Elias-Fano form: the
+in increasing order; triples have a third level below the pairs.  Such sequences take little room in Elias-Fano form: the
 low bits of every number as they are, the high bits as a run of ones and zeros.
 Pointers from a context to its first follower increase too.  Probabilities are
 logarithms rounded to one byte.  All levels lie in one buffer and are used in
@@ -68,14 +68,15 @@ class Increasing:
 class PairTrie:
     """Finds the one-byte codes of pairs; a pair is one number with its context in the high 32 bits."""
 
-    def __init__(self, buffer) -> None:
-        self.levels, at = [], 0
+    def __init__(self, buffer, at: int = 0) -> None:
+        self.levels = []
         for _ in range(3):
             size, width, cells, high = np.frombuffer(buffer, np.int64, 4, at).tolist()
             at += 32
             self.levels.append(Increasing(size, width, np.frombuffer(buffer, np.uint64, cells, at), np.frombuffer(buffer, np.uint8, high, at + 8 * cells)))
             at += 8 * cells + high
         self.codes = np.frombuffer(buffer, np.uint8, self.levels[2].size, at)
+        self.end = at + -(-len(self.codes) // 8) * 8
 
     @classmethod
     def open(cls, path: str) -> PairTrie:
@@ -90,12 +91,19 @@ class PairTrie:
         rank = np.repeat(np.arange(len(contexts), dtype=np.uint64), np.diff(np.append(first, len(pairs))))
         followers = (rank << np.uint64(32)) | (pairs & np.uint64(0xFFFFFFFF))
         parts = [x for level in (contexts, np.append(first, len(pairs)), followers) for x in Increasing.pack(level)]
-        return b"".join(p.tobytes() for p in parts) + codes.astype(np.uint8).tobytes()
+        return b"".join(p.tobytes() for p in parts) + codes.astype(np.uint8).tobytes() + bytes(-len(codes) % 8)
 
     def find(self, pairs: np.ndarray) -> np.ndarray:
         """The code of every pair, 0 where the trie doesn't have it."""
-        contexts, pointers, followers = self.levels
+        places = self.places(pairs)
         found = np.zeros(len(pairs), np.uint8)
+        found[places >= 0] = self.codes[places[places >= 0]]
+        return found
+
+    def places(self, pairs: np.ndarray) -> np.ndarray:
+        """The place of every pair among those of the trie, -1 where it doesn't have it."""
+        contexts, pointers, followers = self.levels
+        found = np.full(len(pairs), -1)
         if not contexts.size or not len(pairs):
             return found
         wanted, back = np.unique(pairs >> np.uint64(32), return_inverse=True)
@@ -109,10 +117,41 @@ class PairTrie:
         place = followers.successor(follower, first, end)
         hit = place < end
         hit[hit] = followers[place[hit]] == follower[hit]
-        found[known[hit]] = self.codes[place[hit]]
+        found[known[hit]] = place[hit]
+        return found
+
+
+class TripleTrie:
+    """Finds the one-byte codes of triples, each given as the pair of its first two words and its last word.
+
+    One pair trie holds the first two levels; another holds the last words
+    below the places of those pairs.
+    """
+
+    def __init__(self, buffer) -> None:
+        self.pairs = PairTrie(buffer)
+        self.last = PairTrie(buffer, self.pairs.end)
+
+    @staticmethod
+    def pack(pairs: np.ndarray, words: np.ndarray, codes: np.ndarray) -> bytes:
+        """The buffer of a trie of triples that increase by pair, then by word."""
+        contexts, place = np.unique(pairs, return_inverse=True)
+        # Only whole triples have codes.
+        return PairTrie.pack(contexts, np.zeros(len(contexts))) + PairTrie.pack(_below(place, words), codes)
+
+    def find(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The code of every triple, 0 where the trie doesn't have it."""
+        places = self.pairs.places(pairs)
+        known = places >= 0
+        found = np.zeros(len(pairs), np.uint8)
+        found[known] = self.last.find(_below(places[known], words[known]))
         return found
 
 
+def _below(places: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (places.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64)
+
+
 def to_code(share: np.ndarray) -> np.ndarray:
     """The one-byte code, from 1 on, of shares in (0, 1]."""
     return np.clip(np.round(-np.log10(share) / STEP) + 1, 1, 255).astype(np.uint8)

@@ -1,4 +1,4 @@
-"""The pair model against plain counts, and its trie against a dictionary."""
+"""The triple model against plain counts, and its tries against dictionaries."""
 
 from __future__ import annotations
 
@@ -12,21 +12,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsight.llm.language_model import PRIOR, document_scores, score_documents
-from shopsight.llm.ngram_trie import Increasing, PairTrie, from_code, to_code
+from shopsight.llm.ngram_trie import Increasing, PairTrie, TripleTrie, from_code, to_code
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def plain_scores(docs: list[tuple]) -> dict:
-    """Key: held out, tokens, known tokens, learned tokens, scores by single words and by pairs."""
+    """Key: held out, tokens, known tokens, learned tokens, scores by single words and by triples."""
     tokens = [(k, h, [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)), None]) for k, h, t in docs]
     single = Counter(w for _, h, ws in tokens if not h for w in ws)
     pairs = Counter(p for _, h, ws in tokens if not h for p in zip([None, *ws], ws))
+    triples = Counter(t for _, h, ws in tokens if not h for t in zip(ws, ws[1:], ws[2:]))
+    triples.update((None, *ws[:2]) for _, h, ws in tokens if not h and len(ws) > 1)
     n, v = single.total(), len(single)
     result = {}
     for key, held, ws in tokens:
         share = [(single[w] + 0.1) / (n + 0.1 * (v + 1)) for w in ws]
         after = [(pairs[u, w] + PRIOR * p) / (single[u] + PRIOR) for u, w, p in zip([None, *ws], ws, share)]
+        for k in range(1, len(ws)):
+            u, middle, w = [None, *ws][k - 1 : k + 2]
+            after[k] = (triples[u, middle, w] + PRIOR * after[k]) / (pairs[u, middle] + PRIOR)
         result[key] = held, len(ws), sum(single[w] > 0 for w in ws), n, sum(map(math.log10, share)), sum(map(math.log10, after))
     return result
 
@@ -37,7 +42,7 @@ def compare(found, expected):
         held, size, known, n, base, score = expected[r.doc_id]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held, size, known, n)
         assert r.base_score == pytest.approx(base, rel=1e-9)
-        # A pair's probability is rounded to half a step of its logarithm.
+        # A triple's probability is rounded to half a step of its logarithm.
         assert abs(r.score - score) <= 0.026 * size
 
 
@@ -77,3 +82,14 @@ def test_trie_finds_what_it_holds(tmp_path):
     assert not trie.find(others).any()
     shares = 10.0 ** -rng.uniform(0, 12, 100)
     assert np.abs(np.log10(from_code(to_code(shares)) / shares)).max() < 0.026
+
+
+def test_triples_are_found_below_their_pairs():
+    rng = np.random.RandomState(6)
+    triples = np.unique(rng.randint(0, 30, (4000, 3)), axis=0).astype(np.uint64)
+    held = rng.rand(len(triples)) < 0.5
+    pairs, words = (triples[:, 0] << np.uint64(32)) | triples[:, 1], triples[:, 2]
+    codes = rng.randint(1, 256, len(triples)) * held
+    trie = TripleTrie(TripleTrie.pack(pairs[held], words[held], codes[held]))
+    assert (trie.find(pairs, words) == codes).all()
+    assert not TripleTrie(TripleTrie.pack(pairs[:0], words[:0], codes[:0])).find(pairs, words).any()
