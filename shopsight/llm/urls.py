@@ -29,6 +29,8 @@ RULES = [
 
 # About how many labelled addresses the trees learn from.
 TRAINING_ROWS = 20_000
+# The trees learn from about so many of each label at least, or from all there are.
+LEAST_OF_LABEL = 30
 
 FEATURES = ["length", "depth", "digit_share", "entropy", "parameters", "labels", "suffix_rows", "suffix_blocked"]
 
@@ -79,7 +81,7 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
 
 
 def _with_suffix_statistics(rows: DataFrame, statistics: DataFrame) -> DataFrame:
-    # One row for each suffix of the training rows, whose number is bounded.
+    # Labelled hosts end like the rules that label them, so there are no more suffixes than rules.
     joined = rows.join(F.broadcast(statistics), "suffix", "left")
     return joined.fillna({"suffix_rows": 0.0, "suffix_blocked": 0.5})
 
@@ -89,19 +91,24 @@ def _train(labelled: DataFrame, training_rows: int, seed: int):
     counts = {r[0]: r[1] for r in labelled.groupBy("blocked").count().collect()}
     if len(counts) < 2:
         return None, None
-    share = min(1.0, training_rows / sum(counts.values()))
-    sample = freeze(labelled.sample(share, seed).withColumn("_half", F.rand(seed) < 0.5))
+    wanted = {label: max(training_rows * n / sum(counts.values()), LEAST_OF_LABEL) for label, n in counts.items()}
+    shares = {label: 1.0 if n <= LEAST_OF_LABEL else min(0.5, wanted[label] / n) for label, n in counts.items()}
+    share = F.when(F.col("blocked") == 1, shares[1.0]).otherwise(shares[0.0])
+    # A hash decides, so that both passes over the rows part them alike.
+    learns = F.pmod(F.xxhash64("_key", "_url", F.lit(seed)), F.lit(1 << 30)) < share * (1 << 30)
     # The trees learn from rows that the statistics haven't seen.
     statistics = freeze(
-        sample.where("_half").groupBy("suffix").agg(
+        labelled.where(~learns).groupBy("suffix").agg(
             F.count("*").cast("double").alias("suffix_rows"),
             ((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked"),
         )
     )
-    rest = _with_suffix_statistics(sample.where("not _half"), statistics)
+    # Weights give each label the part it has among all rows.
+    sample = labelled.where(learns).select("suffix", *FEATURES[:6], "blocked", (1 / share).alias("weight"))
+    rest = _with_suffix_statistics(freeze(sample), statistics)
     if rest.select("blocked").distinct().count() < 2:
         return None, None
-    trees = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=10, maxDepth=4, seed=seed)
+    trees = GBTClassifier(featuresCol="features", labelCol="blocked", weightCol="weight", maxIter=10, maxDepth=4, seed=seed)
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(rest.coalesce(4))
     return model, statistics
 
@@ -128,7 +135,7 @@ def filter_urls(
     rows = rows.withColumn("_match", matching_rule(F.col("host"), F.col("path"), rules))
     rows = rows.withColumns(lexical_features(F.col("_url"), F.col("host"), F.col("path")))
     labelled = rows.where("_match is not null").withColumn("blocked", (F.col("_match.action") == "block").cast("double"))
-    model, statistics = _train(labelled.select("suffix", *FEATURES[:6], "blocked"), training_rows, seed)
+    model, statistics = _train(labelled, training_rows, seed)
     if model is None:
         rows = rows.withColumn("prediction", F.lit(0.0))
     else:

@@ -114,6 +114,13 @@ def test_trees_agree_with_the_rules_on_unseen_addresses(spark, odd):
     assert right > most and right > 0.7 * total
 
 
+def test_few_blocked_addresses_among_many_are_learned(spark):
+    urls = [f"http://a.com/{i:04}" for i in range(3000)] + [f"http://b.c.net/fr/{i}/2/3/4/5/6" for i in range(3)]
+    pages = spark.createDataFrame([*enumerate(urls), (-1, "http://b.c.org/xx/7/2/3/4/5/6")], "page_id long, url string")
+    judged = filter_urls(pages, training_rows=100)
+    assert {r.page_id for r in judged.where("learned_verdict = 'block'").collect()} == {-1, 3000, 3001, 3002}
+
+
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
