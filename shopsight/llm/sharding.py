@@ -1,4 +1,4 @@
-"""Cut a corpus into shards of limited size by extendible hashing.
+"""Assign the documents of a corpus to shards of limited size by extendible hashing.
 
 A directory maps hash prefixes to shards.  It starts as one shard; a shard
 above its byte limit splits on the next bit of the hash, and only such shards
