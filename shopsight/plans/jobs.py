@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsight.config import ChurnParams, RunParams, SpendParams
 from shopsight.plans import stages
 from shopsight.session import store_dir
-from shopsight.sources.tables import read_invoice_lines, read_table, source_version
+from shopsight.sources.tables import read_delivered_lines, read_table, source_version
 
 _DONE: dict[tuple, object] = {}
 
@@ -37,7 +37,7 @@ def _store(spark: SparkSession, source_dir: str) -> str:
 
 def ensure_warehouse(spark: SparkSession, source_dir: str) -> str:
     store = _store(spark, source_dir)
-    once(spark, ("warehouse", store), lambda: stages.build_warehouse(read_invoice_lines(spark, source_dir), store))
+    once(spark, ("warehouse", store), lambda: stages.build_warehouse(read_delivered_lines(spark, source_dir), store))
     return store
 
 
@@ -74,7 +74,7 @@ def ensure_spend(spark: SparkSession, source_dir: str):
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store raw lines, fact table and both dimensions; return the four audit counts."""
     store = _store(spark, source_dir)
-    audit = stages.build_warehouse(read_invoice_lines(spark, source_dir), store)
+    audit = stages.build_warehouse(read_delivered_lines(spark, source_dir), store)
     _DONE[(spark.sparkContext.applicationId, "warehouse", store)] = audit
     return audit
 
@@ -113,16 +113,13 @@ def churn_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def clv_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the spend regressors, store the winner and the expected values per customer."""
     store, _ = ensure_spend(spark, source_dir)
-    return read_table(spark, store, "customer_predictions").select(
-        "customer_id", "prob_active", "conditional_spend", "expected_clv"
-    )
+    return read_table(spark, store, stages.ESTIMATES)
 
 
 def score_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reload the stored models and score the gold customers again."""
     store, _ = ensure_spend(spark, source_dir)
-    scored = stages.score_customers(spark, store)
-    return scored.select("customer_id", "prob_active", "conditional_spend", "expected_clv")
+    return stages.score_customers(spark, store)
 
 
 def campaign_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,7 +132,7 @@ def campaign_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def end_to_end_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stage in order with the default parameters; rows of each stored table."""
     store = store_dir(spark, source_dir, "run")
-    return stages.end_to_end_run(read_invoice_lines(spark, source_dir), store, RunParams())
+    return stages.end_to_end_run(read_delivered_lines(spark, source_dir), store, RunParams())
 
 
 def stored_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

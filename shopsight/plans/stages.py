@@ -73,7 +73,9 @@ GOLD_COLUMNS = [
     "holdout_monetary",
     "is_churned",
 ]
-MASTER_COLUMNS = [*GOLD_COLUMNS, "prob_active", "expected_clv", "campaign", "campaign_note"]
+PREDICTION_COLUMNS = [*GOLD_COLUMNS, "prob_active", "expected_clv"]
+ESTIMATES = "reports/expected_value_parts"
+MASTER_COLUMNS = [*PREDICTION_COLUMNS, "campaign", "campaign_note"]
 
 
 def _path(store: str, *parts: str) -> str:
@@ -251,17 +253,24 @@ def fit_spend_models(
     return SpendJobResult(None, comparison, spenders)
 
 
-def expected_values(spark: SparkSession, store: str) -> DataFrame:
-    """Score every gold customer with both stored models and store the predictions table."""
+def score_customers(spark: SparkSession, store: str) -> DataFrame:
+    """Score every gold customer with both stored models and replace the predictions table.
+
+    Returns both models' estimates and the expected value per customer, which
+    are stored as a report of their own.
+    """
     gold = read_table(spark, store, "customer_gold")
     churn = PipelineModel.load(_path(store, "models", "churn"))
     spend = PipelineModel.load(_path(store, "models", "spend"))
-    scored = _expected_value(gold, churn, spend)
-    stored = replace_table(
-        scored.select(*GOLD_COLUMNS, "prob_active", "conditional_spend", "expected_clv"),
-        store,
-        "customer_predictions",
-    )
+    scored = freeze(_expected_value(gold, churn, spend))
+    replace_table(scored.select(*PREDICTION_COLUMNS), store, "customer_predictions")
+    return replace_table(scored.select("customer_id", "prob_active", "conditional_spend", "expected_clv"), store, ESTIMATES)
+
+
+def expected_values(spark: SparkSession, store: str) -> DataFrame:
+    """Store and export the predictions table; return it."""
+    score_customers(spark, store)
+    stored = read_table(spark, store, "customer_predictions")
     export_csv(stored, _path(store, "exports", "customer_clv_predictions"))
     return stored
 
@@ -308,19 +317,6 @@ def fit_models(
     return results["churn"], spend_result
 
 
-def score_customers(spark: SparkSession, store: str) -> DataFrame:
-    """Reload both stored models, score the gold customers and replace the predictions table."""
-    gold = read_table(spark, store, "customer_gold")
-    churn = PipelineModel.load(_path(store, "models", "churn"))
-    spend = PipelineModel.load(_path(store, "models", "spend"))
-    scored = _expected_value(gold, churn, spend)
-    return replace_table(
-        scored.select(*GOLD_COLUMNS, "prob_active", "conditional_spend", "expected_clv"),
-        store,
-        "customer_predictions",
-    )
-
-
 def campaign_job(
     spark: SparkSession,
     store: str,
@@ -329,7 +325,7 @@ def campaign_job(
 ) -> DataFrame:
     """Store the marketing master table, the persona summary and the urgent win-back CSV."""
     pred = read_table(spark, store, "customer_predictions")
-    master = assign_campaign(pred.select(*GOLD_COLUMNS, "prob_active", "expected_clv"), high_value)
+    master = assign_campaign(pred.select(*PREDICTION_COLUMNS), high_value)
     stored = replace_table(master.select(*MASTER_COLUMNS), store, "customer_marketing_master")
     replace_table(executive_summary(stored), store, "reports/executive_summary")
     urgent = winback_list(stored, urgent_min_clv)

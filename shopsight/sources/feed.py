@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 from shopsight.schema import RAW_LINE_COLUMNS
 
+# Possessive, so that a long field takes no stack.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 # Matched against the payload with a comma before it, so that every field begins with one.
-FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Quotes only count around a whole field.
+FIELD = rf",({QUOTED}(?=,|\z)|[^,]*)"
 FIELDS = [
     "invoice",
     "stock_code",
@@ -45,9 +48,8 @@ def split_fields(payload: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), payload), F.lit(FIELD), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
+        inner = F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+        return F.when(f.rlike(rf"\A{QUOTED}\z"), inner).otherwise(f)
 
     return F.transform(raw, unquote)
 
@@ -64,7 +66,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     payload = F.col("payload")
     with_fields = records.withColumn("_fields", split_fields(payload))
     f = {name: _field(i) for i, name in enumerate(FIELDS)}
-    ts_ok = f["invoice_ts"].rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$") & f["invoice_ts"].try_cast(
+    ts_ok = f["invoice_ts"].rlike(r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z") & f["invoice_ts"].try_cast(
         "timestamp_ntz"
     ).isNotNull()
     # A number too long for its column is null here, and so rejected.
@@ -74,13 +76,13 @@ def parse_records(records: DataFrame) -> DataFrame:
         "customer_id": f["customer_id"].try_cast("bigint"),
     }
     reason = (
-        F.when(payload.isNull() | payload.rlike(r"^\s*$"), F.lit("empty"))
+        F.when(payload.isNull() | payload.rlike(r"\A\s*\z"), F.lit("empty"))
         .when(F.size("_fields") != len(FIELDS), F.lit("field_count"))
         .when(F.coalesce(f["invoice"], F.lit("")) == "", F.lit("invoice"))
-        .when(~f["quantity"].rlike(r"^-?\d+$") | typed["quantity"].isNull(), F.lit("quantity"))
+        .when(~f["quantity"].rlike(r"\A-?\d+\z") | typed["quantity"].isNull(), F.lit("quantity"))
         .when(~ts_ok, F.lit("timestamp"))
-        .when(~f["price"].rlike(r"^-?\d+(\.\d{1,4})?$") | typed["price"].isNull(), F.lit("price"))
-        .when((f["customer_id"] != "") & (~f["customer_id"].rlike(r"^\d+$") | typed["customer_id"].isNull()), F.lit("customer_id"))
+        .when(~f["price"].rlike(r"\A-?\d+(\.\d{1,4})?\z") | typed["price"].isNull(), F.lit("price"))
+        .when((f["customer_id"] != "") & (~f["customer_id"].rlike(r"\A\d+\z") | typed["customer_id"].isNull()), F.lit("customer_id"))
     )
 
     def text(name: str) -> Column:

@@ -19,24 +19,22 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def source_version(spark: SparkSession, source_dir: str, name: str) -> str:
     """A digest of the files of a source table: it changes when files are added, replaced or removed."""
-    files = read_source(spark, source_dir, name).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    )
-    digest = files.distinct().agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+    # Lists the files; their contents are not read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(source_dir, name))
+    listed = files.select("path", "length", "modificationTime")
+    digest = listed.agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
     return (digest or "empty").lower()
 
 
-def read_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw invoice lines with the declared column types.
+def read_delivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw invoice lines with every column they were delivered with, declared ones in their declared types."""
+    declared = {f.name: F.col(f.name).cast(f.dataType) for f in schema.RAW_LINE_FIELDS}
+    return read_source(spark, source_dir, "invoice_lines").withColumns(declared)
 
-    Columns are selected by name and cast to the declared schema, so extra
-    columns (such as the delivering sheet) are dropped and the scan reads only
-    what the query uses.
-    """
-    df = read_source(spark, source_dir, "invoice_lines")
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.RAW_LINE_FIELDS]
-    )
+
+def read_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw invoice lines with the declared columns only; others, such as the delivering sheet, are dropped."""
+    return read_delivered_lines(spark, source_dir).select(schema.RAW_LINE_COLUMNS)
 
 
 def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:

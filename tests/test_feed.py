@@ -254,3 +254,32 @@ def test_numbers_too_long_for_their_column_are_rejected(spark):
     records = spark.createDataFrame(rows, "feed_offset bigint, arrived_at timestamp_ntz, till string, payload string")
     got = {r["feed_offset"]: r["reason"] for r in feed_parse.parse_records(records).collect()}
     assert got == {0: "quantity", 1: "price", 2: "customer_id", 3: None}
+
+
+def parsed(spark, payloads):
+    rows = [(i, None, "till-01", p) for i, p in enumerate(payloads)]
+    records = spark.createDataFrame(rows, "feed_offset long, arrived_at timestamp_ntz, till string, payload string")
+    return feed_parse.parse_records(records).orderBy("feed_offset").collect()
+
+
+# The payloads below are made up to be malformed in one place each.
+def test_very_long_quoted_fields(spark):
+    text = 'a,""b"" ' * 150_000
+    long, open_end = parsed(spark, [f'1,22,"{text}",1,2024-01-01 10:00:00,1.5,7,France', f'1,22,"{text},1,2024-01-01 10:00:00,1.5,7,France'])
+    assert long.reason is None and long.description == text.replace('""', '"')
+    assert open_end.reason == "field_count"
+
+
+def test_numbers_end_where_their_field_ends(spark):
+    line = "1,22,Mug,{},{},{},{},France"
+    good = ["5", "2024-01-01 10:00:00", "1.5", "7"]
+    reasons = [r.reason for r in parsed(spark, [line.format(*[v + "\n" * (i == k) for i, v in enumerate(good)]) for k in range(5)])]
+    assert reasons == ["quantity", "timestamp", "price", "customer_id", None]
+
+
+def test_text_beside_quotes_is_kept(spark):
+    line = "1,22,{},5,2024-01-01 10:00:00,1.5,7,France"
+    texts = ['"ab"cd', '"ab"cd"', 'ab"c"', '"', '""', '"a""b"', '"a,b"', '"a,b"c']
+    found = [(r.reason, r.description) for r in parsed(spark, [line.format(t) for t in texts])]
+    kept = [(None, t) for t in ('"ab"cd', '"ab"cd"', 'ab"c"', '"', None, 'a"b', "a,b")]
+    assert found == [*kept, ("field_count", '"a')]

@@ -30,7 +30,8 @@ def planted(spark):
     persona = rng.choice(PERSONAS, n)
     p = 1 / (1 + np.exp(-(0.015 * (recency - 200) - 0.12 * (frequency - 20))))
     churned = (rng.random(n) < p).astype(int)
-    spend_log = 0.8 * np.log1p(monetary) + 0.5 + rng.normal(0, 0.3, n)
+    # Linear in the features themselves, so that the ridge can learn it as well as the trees.
+    spend_log = 0.06 * frequency + 0.25 * m_score + 3.0 + rng.normal(0, 0.3, n)
     holdout = np.where(churned == 1, 0.0, np.round(np.expm1(spend_log), 2))
     rows = [
         (

@@ -11,13 +11,13 @@ import pytest
 from conftest import data_dir
 from shopsight.config import RunParams
 from shopsight.plans import stages
-from shopsight.sources.tables import read_invoice_lines, read_table
+from shopsight.sources.tables import read_delivered_lines, read_source, read_table
 
 
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
     store = str(tmp_path_factory.mktemp("run-store"))
-    raw = read_invoice_lines(spark, data_dir("sf0.001"))
+    raw = read_delivered_lines(spark, data_dir("sf0.001"))
     counts = {r["table_name"]: r["rows"] for r in stages.end_to_end_run(raw, store, RunParams()).collect()}
     return raw, store, counts
 
@@ -40,9 +40,23 @@ def test_rerun_replaces_tables(spark, run):
     assert read_table(spark, store, "customer_rfm").count() == counts["customer_rfm"]
 
 
+def test_raw_lines_are_stored_unchanged(spark, run):
+    _, store, _ = run
+    delivered, stored = read_source(spark, data_dir("sf0.001"), "invoice_lines"), read_table(spark, store, "raw_lines")
+    assert stored.dtypes == delivered.dtypes and "sheet" in stored.columns
+    assert stored.exceptAll(delivered).isEmpty() and delivered.exceptAll(stored).isEmpty()
+
+
+def test_predictions_are_the_gold_table_with_two_more_columns(spark, run):
+    _, store, _ = run
+    gold, stored = read_table(spark, store, "customer_gold"), read_table(spark, store, "customer_predictions")
+    assert stored.columns == [*gold.columns, "prob_active", "expected_clv"]
+    assert stored.select(gold.columns).exceptAll(gold).isEmpty() and stored.count() == gold.count()
+
+
 def test_reloaded_models_reproduce_predictions(spark, run):
     _, store, _ = run
-    before = {r["customer_id"]: r for r in read_table(spark, store, "customer_predictions").collect()}
+    before = {r["customer_id"]: r for r in read_table(spark, store, stages.ESTIMATES).collect()}
     after = {r["customer_id"]: r for r in stages.score_customers(spark, store).collect()}
     assert before.keys() == after.keys()
     for k, r in before.items():
