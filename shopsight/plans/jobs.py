@@ -129,6 +129,13 @@ def campaign_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return master.select("customer_id", "persona", "expected_clv", "campaign", "campaign_note")
 
 
+def cross_sell_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and export the products to offer to each customer of the cross-sell campaign."""
+    rfm_segmentation_job(spark, source_dir)
+    store = _store(spark, source_dir)
+    return once(spark, ("cross-sell", store), lambda: stages.cross_sell_job(spark, store))
+
+
 def end_to_end_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stage in order with the default parameters; rows of each stored table."""
     store = store_dir(spark, source_dir, "run")

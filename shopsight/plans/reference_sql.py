@@ -349,12 +349,40 @@ FROM (SELECT persona, count(days) AS intervals, median(days) AS median_days FROM
 JOIN (SELECT persona, count(days) AS repeat_customers, median(days) AS median_customer_days FROM own GROUP BY persona) o
 USING (persona)"""
 
+CROSS_SELL = "WITH" + GOLD_CTES + """,
+bought AS (
+    SELECT DISTINCT invoice, customer_id, stock_code FROM sales
+    WHERE regexp_full_match(stock_code, '[0-9]{5}[A-Za-z]?')
+),
+baskets AS (SELECT DISTINCT invoice, stock_code FROM bought),
+sizes AS (SELECT stock_code, count(*) AS n FROM baskets GROUP BY ALL),
+companions AS (
+    SELECT a.stock_code, b.stock_code AS companion, count(*) / any_value(s.n) AS confidence
+    FROM baskets a JOIN baskets b ON a.invoice = b.invoice AND a.stock_code <> b.stock_code
+    JOIN sizes s ON s.stock_code = a.stock_code
+    GROUP BY a.stock_code, b.stock_code HAVING count(*) >= 5
+    QUALIFY row_number() OVER (PARTITION BY a.stock_code ORDER BY confidence DESC, companion) <= 10
+),
+owned AS (
+    SELECT DISTINCT customer_id, stock_code FROM bought JOIN segmented USING (customer_id)
+    WHERE persona IN ('Loyal Customers', 'Promising / Potential')
+),
+offers AS (
+    SELECT customer_id, companion AS stock_code, max(confidence) AS score
+    FROM owned JOIN companions USING (stock_code) GROUP BY ALL
+)
+SELECT customer_id, stock_code, score,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, stock_code) AS INTEGER) AS rank
+FROM offers ANTI JOIN owned USING (customer_id, stock_code)
+QUALIFY rank <= 3"""
+
 QUERIES = {
     "audit_long": AUDIT_LONG,
     "merge_overlapping_sheets": MERGED_SHEETS,
     "match_cancellations": MATCHED_CANCELLATIONS,
     "sql_product_sales": PRODUCT_SALES,
     "repeat_purchase_interval": REPEAT_PURCHASES,
+    "cross_sell_job": CROSS_SELL,
     "fact_orders": FACT_ORDERS,
     "valid_sales": VALID_SALES,
     "dim_customer": DIM_CUSTOMER,

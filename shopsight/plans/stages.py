@@ -14,6 +14,8 @@ own tables there (a rerun overwrites, never appends).  Table names:
 ``customer_gold``          plus holdout orders, spend and churn flag
 ``customer_predictions``   plus prob_active and expected_clv
 ``customer_marketing_master``  plus campaign and note
+``product_companions``     products most often bought with each product
+``cross_sell``             products to offer to the cross-sell campaign's customers
 =========================  ================================================
 
 Models are stored under ``models/churn`` and ``models/spend``; reports and
@@ -49,6 +51,7 @@ from shopsight.models.features import (
     spend_training_set,
     stratified_split,
 )
+from shopsight.operators import baskets
 from shopsight.operators import cohorts as cohort_ops
 from shopsight.operators import rfm as rfm_ops
 from shopsight.operators import warehouse as wh
@@ -338,6 +341,16 @@ def campaign_job(
     return stored
 
 
+def cross_sell_job(spark: SparkSession, store: str) -> DataFrame:
+    """Store what is bought with each product and what to offer from it to cross-sell customers; export the offers."""
+    sales = wh.sales_from_fact(read_fact(spark, store))
+    companions = replace_table(baskets.product_companions(sales), store, "product_companions")
+    customers = read_table(spark, store, "customer_segmented").where(F.col("persona").isin(*baskets.CROSS_SELL_PERSONAS))
+    stored = replace_table(baskets.recommend_products(sales, customers, companions), store, "cross_sell")
+    export_csv(stored, _path(store, "exports", "crm_campaign_lists", "cross_sell_products"))
+    return stored
+
+
 STORED_TABLES = [
     "raw_lines",
     "fact_orders",
@@ -381,5 +394,6 @@ __all__ = [
     "fit_models",
     "score_customers",
     "campaign_job",
+    "cross_sell_job",
     "end_to_end_run",
 ]

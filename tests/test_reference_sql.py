@@ -14,6 +14,7 @@ PLANS = {
     "match_cancellations": history.match_cancellations,
     "sql_product_sales": history.sql_product_sales,
     "repeat_purchase_interval": history.repeat_purchase_interval,
+    "cross_sell_job": jobs.cross_sell_job,
     "fact_orders": batch.fact_orders,
     "valid_sales": batch.valid_sales,
     "dim_customer": batch.dim_customer,
@@ -57,6 +58,7 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", [
     "rfm_segmentation_job", "holdout_labels_job", "dim_product", "cohort_matrix",
     "audit_long", "merge_overlapping_sheets", "match_cancellations", "sql_product_sales", "repeat_purchase_interval",
+    "cross_sell_job",
 ])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = PLANS[name](spark, odd)
