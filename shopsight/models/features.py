@@ -192,15 +192,16 @@ def training_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PA
 
 
 def fit_concurrently(
-    spark: SparkSession, names: Sequence[str], fit: Callable[[str], object]
-) -> dict[str, object]:
+    spark: SparkSession, names: Sequence, fit: Callable[..., object], at_once: int | None = None
+) -> dict:
     """Fit independent candidates at the same time, one driver thread each.
 
     Each fit submits its own Spark jobs; a small fit leaves most task slots
     idle, so running the candidates side by side finishes in about the time of
-    the slowest one.  Results keep the order of ``names``.
+    the slowest one.  ``at_once`` limits how many run together.  Results keep
+    the order of ``names``.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(1, len(names))) as pool:
         target = inheritable_thread_target(spark)(fit)
         futures = {n: pool.submit(target, n) for n in names}
         return {n: futures[n].result() for n in names}

@@ -136,6 +136,12 @@ def cross_sell_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return once(spark, ("cross-sell", store), lambda: stages.cross_sell_job(spark, store))
 
 
+def model_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store predicted against actual churn and spend for every past 90-day holdout."""
+    store = ensure_warehouse(spark, source_dir)
+    return once(spark, ("backtest", store), lambda: stages.model_backtest_job(spark, store))
+
+
 def end_to_end_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stage in order with the default parameters; rows of each stored table."""
     store = store_dir(spark, source_dir, "run")

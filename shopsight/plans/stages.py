@@ -24,6 +24,7 @@ CSV exports under ``reports/`` and ``exports/``.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -44,6 +45,7 @@ from shopsight.config import (
 from shopsight.functions.columns import month_start, months_elapsed
 from shopsight.models import churn as churn_models
 from shopsight.models import spend as spend_models
+from shopsight.models.backtest import backtest_models
 from shopsight.models.features import (
     fit_concurrently,
     model_inputs,
@@ -351,6 +353,17 @@ def cross_sell_job(spark: SparkSession, store: str) -> DataFrame:
     return stored
 
 
+def model_backtest_job(
+    spark: SparkSession, store: str, churn: ChurnParams = ChurnParams(), spend: SpendParams = SpendParams(), holdout_days: int = HOLDOUT_DAYS
+) -> DataFrame:
+    """Store how both models do on every past holdout after the one they learned from."""
+    fact = read_fact(spark, store)
+    cutoff = fact_cutoff(fact, holdout_days).first()["cutoff_date"]
+    # Without any fact line there is no cutoff, and no sale that one could matter to.
+    results = backtest_models(wh.sales_from_fact(fact), cutoff or dt.date(1970, 1, 1), churn, spend, holdout_days)
+    return replace_table(results, store, "reports/model_backtest")
+
+
 STORED_TABLES = [
     "raw_lines",
     "fact_orders",
@@ -395,5 +408,6 @@ __all__ = [
     "score_customers",
     "campaign_job",
     "cross_sell_job",
+    "model_backtest_job",
     "end_to_end_run",
 ]
