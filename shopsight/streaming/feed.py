@@ -11,6 +11,7 @@ touched and written with dynamic partition overwrite:
 ==========================  ===============================================
 ``rejects/epoch=N``         quarantined records with their reason
 ``accepted/epoch=N/sale_month=M``  parsed first deliveries (the stored feed lines)
+``raw/source=S/epoch=N``    the raw invoice lines: the history's and, appended, the feed's
 ``audit/epoch=N``           the batch's record and line counts
 ``fact/source=S/epoch=N``  the feed's fact lines (and the history's, when no stored
                             warehouse fact table is given to read in place)
@@ -21,10 +22,13 @@ touched and written with dynamic partition overwrite:
 ``rfm_cutoffs/epoch=N``     the cutoff each refresh used
 ==========================  ===============================================
 
-Redeliveries are found by a digest of (till, payload): within a batch the
-smallest offset wins, and earlier epochs are consulted only for the sale
-months present in the batch (a redelivered record carries the same sale
-time), so the lookup reads a bounded slice of history, not all of it.
+Redeliveries are found by a digest of (till, payload): the smallest offset
+wins, and earlier epochs are consulted only for the sale months present in the
+batch (a redelivered record carries the same sale time), so the lookup reads a
+bounded slice of history, not all of it.  When files arrive out of order, a
+record may turn out to be the first delivery of a line that is already stored.
+It is then stored too, with the offset that it ``replaces``: the line itself is
+the same and counts once, and readers leave out the replaced record.
 
 Customer-keyed tables are split into hash buckets of the customer id.  A
 batch recomputes only the buckets of the customers it touched, from the
@@ -54,8 +58,7 @@ from shopsight.functions.columns import (
 )
 from shopsight.operators import cohorts as cohort_ops
 from shopsight.operators import warehouse as wh
-from shopsight.plans.jobs import ensure_warehouse
-from shopsight.schema import FEED_RECORD, RAW_LINE_COLUMNS
+from shopsight.schema import FEED_RECORD, RAW_LINE_COLUMNS, RAW_LINE_FIELDS
 from shopsight.session import checkpoint_dir, store_dir
 from shopsight.sources import feed as feed_parse
 from shopsight.sources.tables import read_invoice_lines, source_version, table_path
@@ -76,6 +79,7 @@ _ACCEPTED = T.StructType(
         T.StructField("customer_id", T.LongType()),
         T.StructField("country", T.StringType()),
         T.StructField("digest", T.StringType()),
+        T.StructField("replaces", T.LongType()),
         T.StructField("epoch", T.LongType()),
         T.StructField("sale_month", T.DateType()),
     ]
@@ -113,7 +117,16 @@ _INVOICES = T.StructType(
         T.StructField("spend", T.DecimalType(38, 4)),
         T.StructField("first_ts", T.TimestampNTZType()),
         T.StructField("last_ts", T.TimestampNTZType()),
-        T.StructField("last_arrival", T.TimestampNTZType()),
+        T.StructField("epoch", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+_ARRIVALS = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("feed_offset", T.LongType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+        T.StructField("replaces", T.LongType()),
         T.StructField("epoch", T.LongType()),
         T.StructField("bucket", T.IntegerType()),
     ]
@@ -146,6 +159,7 @@ _CUTOFFS = T.StructType(
 )
 
 
+_STORED_RAW = T.StructType([*RAW_LINE_FIELDS, T.StructField("source", T.StringType()), T.StructField("epoch", T.LongType())])
 _READY = T.StructType([T.StructField("buckets", T.IntegerType())])
 LINES_PER_BUCKET = 5_000_000
 
@@ -160,6 +174,12 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         raise
 
 
+def _current(records: DataFrame) -> DataFrame:
+    """``records`` without those that an earlier delivery has replaced."""
+    replaced = records.where(F.col("replaces").isNotNull()).select(F.col("replaces").alias("feed_offset"))
+    return records.join(replaced, "feed_offset", "left_anti")
+
+
 def _overwrite(
     df: DataFrame,
     path: str,
@@ -234,6 +254,7 @@ class FeedJob:
         history = self.history
         if history is None:
             history = self.spark.createDataFrame([], T.StructType([f for f in _ACCEPTED.fields][3:11]))
+        _overwrite(history.select(*RAW_LINE_COLUMNS), self.path("raw", "source=history", "epoch=-1"))
         if self.history_fact is None:
             fact = wh.fact_orders(history)
             _overwrite(fact, self.path("fact", "source=history", "epoch=-1"))
@@ -272,14 +293,16 @@ class FeedJob:
         seen = (
             _read(spark, self.path("accepted"), _ACCEPTED)
             .where((F.col("epoch") < epoch) & F.col("sale_month").isin(months))
-            .select("digest")
+            .groupBy("digest")
+            .agg(F.min("feed_offset").alias("replaces"))
         )
-        new = first.join(seen, "digest", "left_anti")
+        new = first.join(seen, "digest", "left").where("replaces is null or feed_offset < replaces")
         _overwrite(new, self.path("accepted", f"epoch={epoch}"), ["sale_month"], gather=True)
         first.unpersist()
         lines = _read(spark, self.path("accepted"), _ACCEPTED).where(F.col("epoch") == epoch).persist()
         try:
-            self._fold(spark, parsed, lines, epoch)
+            self._fold(spark, parsed, lines.where("replaces is null"), epoch)
+            self.refresh_customer_totals(epoch, lines)
         finally:
             lines.unpersist()
 
@@ -314,6 +337,7 @@ class FeedJob:
 
         fact = wh.fact_orders(lines.select(*RAW_LINE_COLUMNS))
         _overwrite(fact, self.path("fact", "source=feed", f"epoch={epoch}"))
+        _overwrite(lines.select(*RAW_LINE_COLUMNS), self.path("raw", "source=feed", f"epoch={epoch}"))
 
         valid = lines.where(is_valid_sale()).withColumn("amount", line_amount()).withColumn("bucket", self.bucket())
         # At most (calendar months x buckets) pairs reach the driver.
@@ -325,7 +349,6 @@ class FeedJob:
             F.sum("amount").alias("spend"),
             F.min("invoice_ts").alias("first_ts"),
             F.max("invoice_ts").alias("last_ts"),
-            F.max("arrived_at").alias("last_arrival"),
         )
         _overwrite(invoices, self.path("feed_invoices", f"epoch={epoch}"), ["bucket"], gather=True)
         feed_months = valid.select("customer_id", month_start("invoice_ts").alias("order_month"), "bucket").distinct()
@@ -336,7 +359,6 @@ class FeedJob:
         if touched_months:
             self.refresh_daily_sales(epoch, touched_months)
         if touched_buckets:
-            self.refresh_customer_totals(epoch, touched_buckets)
             self.refresh_cohorts(epoch, touched_buckets)
         self.refresh_rfm(epoch, touched_buckets)
 
@@ -344,7 +366,7 @@ class FeedJob:
 
     def refresh_daily_sales(self, epoch: int, months: list) -> None:
         lines = _read(self.spark, self.path("accepted"), _ACCEPTED).where(
-            (F.col("epoch") <= epoch) & F.col("sale_month").isin(months)
+            (F.col("epoch") <= epoch) & F.col("sale_month").isin(months) & F.col("replaces").isNull()
         )
         daily = (
             lines.where(is_valid_sale())
@@ -358,7 +380,16 @@ class FeedJob:
         )
         _overwrite(daily, self.path("daily_sales"), ["sale_month"], dynamic=True, gather=True)
 
-    def refresh_customer_totals(self, epoch: int, buckets: list[int]) -> None:
+    def refresh_customer_totals(self, epoch: int, lines: DataFrame) -> None:
+        """Recompute the totals of the buckets that the batch's ``lines`` touch, replacing ones included."""
+        arrivals = lines.where(is_valid_sale()).withColumn("bucket", self.bucket())
+        arrivals = arrivals.select("customer_id", "feed_offset", "arrived_at", "replaces", "bucket")
+        _overwrite(arrivals, self.path("feed_arrivals", f"epoch={epoch}"), ["bucket"], gather=True)
+        buckets = [row[0] for row in arrivals.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        arrivals = _read(self.spark, self.path("feed_arrivals"), _ARRIVALS).where((F.col("epoch") <= epoch) & F.col("bucket").isin(buckets))
+        updated = _current(arrivals).groupBy("customer_id").agg(F.max("arrived_at").alias("updated_at"))
         invoices = _read(self.spark, self.path("feed_invoices"), _INVOICES).where(
             (F.col("epoch") <= epoch) & F.col("bucket").isin(buckets)
         )
@@ -366,15 +397,14 @@ class FeedJob:
             F.sum("spend").alias("spend"),
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
-            F.max("last_arrival").alias("last_arrival"),
         )
         totals = per_invoice.groupBy("bucket", "customer_id").agg(
             F.count(F.lit(1)).alias("orders"),
             F.sum("spend").alias("spend"),
             F.min("first_ts").alias("first_purchase_ts"),
             F.max("last_ts").alias("last_purchase_ts"),
-            F.max("last_arrival").alias("updated_at"),
         )
+        totals = totals.join(updated, "customer_id")
         _overwrite(totals, self.path("customer_totals"), ["bucket"], dynamic=True, gather=True)
 
     def _months(self, epoch: int, buckets: list[int]) -> DataFrame:
@@ -491,7 +521,11 @@ class FeedJob:
     # ---- results -------------------------------------------------------------
 
     def accepted_lines(self) -> DataFrame:
-        return _read(self.spark, self.path("accepted"), _ACCEPTED).select(*FEED_COLUMNS)
+        return _current(_read(self.spark, self.path("accepted"), _ACCEPTED)).select(*FEED_COLUMNS)
+
+    def raw_lines(self) -> DataFrame:
+        """The stored raw lines: the history's and every accepted feed line, by source."""
+        return _read(self.spark, self.path("raw"), _STORED_RAW).select("source", *RAW_LINE_COLUMNS)
 
     def rejects(self) -> DataFrame:
         return _read(self.spark, self.path("rejects"), _REJECTS).drop("epoch")
@@ -588,13 +622,7 @@ def feed_job(spark: SparkSession, source_dir: str) -> FeedJob:
     key = (spark.sparkContext.applicationId, source_dir, history, source_version(spark, source_dir, "line_feed"))
     if key not in _RUNS:
         store = store_dir(spark, source_dir, f"feed-{history}")
-        warehouse = ensure_warehouse(spark, source_dir)
-        job = FeedJob(
-            spark,
-            store,
-            history=read_invoice_lines(spark, source_dir),
-            history_fact=f"{warehouse}/fact_orders",
-        )
+        job = FeedJob(spark, store, history=read_invoice_lines(spark, source_dir))
         path = table_path(source_dir, "line_feed")
         if any(file.endswith("/line_feed.parquet") for file in spark.read.parquet(path).inputFiles()):
             # A stream reads folders only, so a single file is picked out of its folder.

@@ -102,7 +102,7 @@ def test_parser_matches_csv_module(spark, scale):
         assert got["invoice_ts"] == want["invoice_ts"]
 
 
-def _split_feed(src: str, parts: int, out_dir: str) -> list[str]:
+def _split_feed(src: str, parts: int, out_dir: str, reverse: bool = False) -> list[str]:
     table = pq.read_table(os.path.join(src, "line_feed.parquet")).sort_by("feed_offset")
     n = table.num_rows
     paths = []
@@ -111,7 +111,8 @@ def _split_feed(src: str, parts: int, out_dir: str) -> list[str]:
         p = os.path.join(out_dir, f"feed-{i:03d}.parquet")
         pq.write_table(table.slice(lo, hi - lo), p)
         # The stream takes files in modification-time order, as a feed arrives.
-        os.utime(p, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+        at = 1_700_000_000 + 60 * (parts - i if reverse else i)
+        os.utime(p, (at, at))
         paths.append(p)
     return paths
 
@@ -180,6 +181,9 @@ def _check(job: FeedJob, records: pd.DataFrame, history: pd.DataFrame):
     got_rfm = {r["customer_id"]: (r["recency"], r["frequency"], r["monetary"]) for r in job.rfm().collect()}
     assert got_rfm == rfm
     assert job.fact_table().count() == fact_rows
+    kept = job.raw_lines().where("source = 'feed'").drop("source")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, job.accepted_lines().select(kept.columns).collect()))
+    assert job.raw_lines().count() == len(history) + len(first)
 
 
 @pytest.fixture(scope="module")
@@ -204,6 +208,18 @@ def test_stream_in_batches_equals_recomputation(spark, small_feed, scratch_dir):
     _check(job, records, history)
 
 
+def test_files_in_reversed_order_give_the_same_tables(spark, small_feed, scratch_dir):
+    src, records, history = small_feed
+    feed_dir = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed_dir)
+    _split_feed(src, 3, feed_dir, reverse=True)
+    job = FeedJob(spark, os.path.join(scratch_dir, "store"), history=read_invoice_lines(spark, src))
+    job.run(feed_dir, files_per_trigger=1)
+    stored = spark.read.parquet(job.path("accepted"))
+    assert stored.where("replaces is not null").count() > 0
+    _check(job, records, history)
+
+
 def test_stream_restart_resumes_without_loss_or_duplicates(spark, small_feed, scratch_dir):
     src, records, history = small_feed
     staging = os.path.join(scratch_dir, "staging")
