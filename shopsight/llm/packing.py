@@ -67,7 +67,10 @@ def _improve(sizes: np.ndarray, bins: np.ndarray, fill: np.ndarray, room: int, t
             return True
     there = np.flatnonzero(np.isin(bins, others))
     limit = sizes[there] + free[bins[there]]
-    for group in [*((k,) for k in own), *combinations(own[:8], 2)]:
+    # Pieces of one size are interchangeable, so two of each are enough.  A sequence has room
+    # for few different sizes (63 of them fill 2048 tokens), which bounds the pairs.
+    some = own[np.r_[[True] * min(2, len(own)), sizes[own[2:]] != sizes[own[:-2]]].astype(bool)]
+    for group in [*((k,) for k in some), *combinations(some, 2)]:
         size = sizes[list(group)].sum()
         gain = np.where((sizes[there] < size) & (limit >= size), size - sizes[there], 0)
         if gain.any():

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shopsight.llm.packing import best_fit, local_search, pack_documents, packed_sequences
+from shopsight.llm.packing import _improve, best_fit, local_search, pack_documents, packed_sequences
 from shopsight.llm.range_coder import decode, encode
 from shopsight.llm.token_files import read_token_files, stored_documents, write_token_files, written_tokens
 from shopsight.llm.tokens import PieceEncoder, read_tokenizer, text_encoder
@@ -102,3 +102,10 @@ def test_written_tokens_are_those_of_the_library(spark, odd, scratch_dir):
     files = write_token_files(docs, f"{scratch_dir}/made", read_tokenizer("word_bpe_49k.json"), 1)
     assert sorted((r.key or 0, len(r.ids)) for r in read_token_files(files).collect()) == [(0, 3), (1, 1), (2, 1), (2, 2)]
     assert stored_documents(write_token_files(docs.limit(0), f"{scratch_dir}/none", read_tokenizer("word_bpe_49k.json"), 1)).count() == 0
+
+
+def test_exchanges_reach_small_pieces():
+    # Only the two pieces of 2, behind eight larger ones, can make the other sequence fuller: in exchange for its 3.
+    sizes, bins, fill = np.array([10] * 8 + [2, 2, 96, 3]), np.array([0] * 10 + [1, 1]), np.array([84, 99])
+    assert _improve(sizes, bins, fill, 100, 0)
+    assert fill.tolist() == np.bincount(bins, sizes).tolist() == [83, 100]
