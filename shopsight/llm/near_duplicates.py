@@ -3,19 +3,21 @@
 Two sets are linked when their shared shingles are at least 80 % of all their
 shingles.  Linked sets have similar sizes, so sets are compared within bands of
 sizes and with the band above.  For each band, hashing deals the domain of all
-shingles into partitions, so many that the few shingles in which linked sets
-differ leave whole partitions equal.  What a set holds in one partition is a
-signature; linked sets share one, and sets that share none are never compared.
+shingles into partitions, more than linked sets can have different shingles.
+What a set holds in one partition is a signature.
 
-The number of signatures follows from that: enough for a linked pair to share
-none with a probability under ``MISSED``, which needs about 70 for a band,
-however long the documents.
+No link is lost.  Linked sets that differ in d shingles differ in at most d
+partitions, so among the first d + 1 partitions that a set fills, one is equal
+in both.  A set with fewer filled partitions is dealt again by another hash; so
+is every set it could miss, since that one has too few as well.
 
 Documents with equal sets are one node.  Nodes with a common signature are
-first compared with one leader only; that joins large groups of copies in a
-number of comparisons that grows with the group, not with its square.  Then
-nodes that share a signature and aren't joined yet are compared directly, once
-for all signatures that the same nodes share.
+first compared with one leader only: the node there that shares most of its
+signatures with others, which tends to be the text that the others are edited
+copies of.  That joins large groups of copies in a number of comparisons that
+grows with the group, not with its square.  Then nodes that share a signature
+and aren't joined yet are compared directly, once for all signatures that the
+same nodes share.
 
 Frequent passages can fill a partition of unrelated documents alike.  So every
 node carries a sketch: the parity of its shingles in ``SKETCH_BITS`` places.
@@ -38,9 +40,10 @@ from shopsight.sources.tables import read_source
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-MISSED = 1e-9
-# Shingles in which linked sets may differ, for each partition.
-DIFFERENT = 1.25
+# Partitions beyond the most differing shingles, as a share of these, so that few sets are dealt again.
+SPARE = 0.08
+# How often a set can be dealt again before it meets all others that were dealt as often.
+DEALS = 16
 SKETCH_BITS = 512
 _SKETCH = [f"s{k}" for k in range(SKETCH_BITS // 64)]
 _SKETCH_FIELDS = ", ".join(f"{c} bigint" for c in _SKETCH)
@@ -53,20 +56,17 @@ def _half_sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return low + (high << np.uint64(32))
 
 
-def _bands(largest: int, similar: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Smallest size of each band; partitions and signatures for sets of a band and the one below."""
+def _bands(largest: int, similar: float) -> np.ndarray:
+    """Smallest size of each band up to the second one above ``largest``; linked sets lie in one band or in neighbours."""
     lows = [1]
-    while lows[-1] <= largest / similar:
+    while lows[-1] <= largest / similar**2:
         lows.append(int(lows[-1] / similar + 1e-9) + 1)
-    partitions, signatures = [0], [0]
-    for below, low in zip(lows, lows[1:], strict=False):
-        top = int(low / similar + 1e-9)
-        differing = int(2 * top * (1 - similar) / (1 + similar) + 1e-9)
-        n = max(2, round(differing / DIFFERENT))
-        equal = (1 - 1 / n) ** differing * (1 - (1 - 1 / n) ** max(1, int(below * similar)))
-        partitions.append(n)
-        signatures.append(int(np.ceil(np.log(MISSED) / np.log(1 - equal))) if differing else 0)
-    return np.array(lows), np.array([*partitions, 0]), np.array([*signatures, 0])
+    return np.array([*lows, int(lows[-1] / similar + 1e-9) + 1])
+
+
+def _differing(sizes: np.ndarray, similar: float) -> np.ndarray:
+    """The most shingles in which two linked sets of ``sizes`` together can differ."""
+    return (sizes * (1 - similar) / (1 + similar) + 1e-9).astype(np.int64)
 
 
 class ShingleSets:
@@ -97,28 +97,38 @@ class ShingleSets:
         np.bitwise_xor.at(cells, self.owner * len(_SKETCH) + (place >> 6), np.uint64(1) << (place & 63).astype(np.uint64))
         return cells.reshape(self.texts, -1)
 
-    def signatures(self, similar: float) -> tuple[np.ndarray, np.ndarray]:
-        """Text and value of every signature, ordered by text."""
-        lows, partitions, wanted = _bands(int(self.sizes.max(initial=1)), similar)
+    def signatures(self, similar: float, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and value of every signature of the ``wanted`` texts."""
+        lows = _bands(int(self.sizes.max(initial=1)), similar)
         band = np.searchsorted(lows, self.sizes, "right") - 1
-        found = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         for tag in (band, band + 1):
-            n, most = partitions[tag], np.where(self.sizes > 0, wanted[tag], 0)
-            start = np.concatenate([[0], np.cumsum(most)])
-            for seed in range(int(np.ceil(most / np.maximum(n, 1)).max(initial=0))):
-                active = seed * n[self.owner] < most[self.owner]
-                owner = self.owner[active]
-                dealt = mix(self.hashes[active] + np.uint64(seed * 2 + 1))
-                place = seed * n[owner] + ((dealt >> np.uint64(33)).astype(np.int64) % n[owner])
-                inside = place < most[owner]
-                owner, place, dealt = owner[inside], place[inside], dealt[inside]
-                spots, at = np.unique(start[owner] + place, return_inverse=True)
-                text = np.searchsorted(start, spots, "right") - 1
-                label = mix((tag[text] << 32).astype(np.uint64) + (spots - start[text]).astype(np.uint64))
-                found.append((text, mix(_half_sums(at, mix(dealt), len(spots)) + label)))
-        text, values = (np.concatenate([np.zeros(0, t), *(f[i] for f in found)]) for i, t in ((0, np.int64), (1, np.uint64)))
-        order = np.argsort(text, kind="stable")
-        return text[order], values[order]
+            top = lows[tag + 1] - 1
+            differing = _differing(self.sizes + np.minimum(top, (self.sizes / similar + 1e-9).astype(np.int64)), similar)
+            most = _differing(2 * top, similar)
+            partitions = most + 2 + np.ceil(SPARE * most).astype(np.int64)
+            # Linked sets that can't differ are equal, hence one node.
+            left = wanted & (self.sizes > 0) & (differing > 0)
+            for deal in range(DEALS):
+                if not left.any():
+                    break
+                some = left[self.owner]
+                owner, n = self.owner[some], np.where(left, partitions, 0)
+                start = np.concatenate([[0], np.cumsum(n)])
+                dealt = mix(self.hashes[some] + np.uint64(deal * 2 + 1))
+                cell = start[owner] + (dealt >> np.uint64(33)).astype(np.int64) % n[owner]
+                filled = np.bincount(cell, minlength=start[-1]) > 0
+                before = np.concatenate([[0], np.cumsum(filled)])
+                text = np.repeat(np.arange(self.texts), n)
+                used = np.flatnonzero(filled & (before[:-1] - before[start[text]] <= differing[text]))
+                text = text[used]
+                label = (tag[text] << 48) + (deal << 40) + used - start[text]
+                found.append((text, mix(_half_sums(cell, mix(dealt), start[-1])[used] + mix(label.astype(np.uint64)))))
+                left = left & (before[start[1:]] - before[start[:-1]] <= differing)
+            text = np.flatnonzero(left)
+            found.append((text, mix((tag[text] << 48).astype(np.uint64) + np.uint64(DEALS << 40))))
+        text, values = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+        return text, values
 
 
 def _lists(text: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
@@ -126,38 +136,55 @@ def _lists(text: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64)))
 
 
-def _nodes(docs: DataFrame, similar: float) -> DataFrame:
-    """Every document with the size, hash and signatures of its set."""
+def _nodes(docs: DataFrame) -> DataFrame:
+    """Every document with the size, hash and sketch of its set."""
 
-    def sign(batches):
+    def describe(batches):
         for batch in batches:
             rolling = RollingHash()
             with np.errstate(over="ignore"):
                 for first, last, data, offsets in slices(batch.column(1)):
                     sets = ShingleSets(data, offsets, rolling)
                     facts = [pa.array(sets.sizes), pa.array(sets.names().view(np.int64)), *map(pa.array, sets.sketches().view(np.int64).T.copy())]
-                    yield pa.RecordBatch.from_arrays(
-                        [_lists(*sets.signatures(similar), sets.texts), batch.column(0).slice(first, last - first), *facts],
-                        ["signatures", "key", "size", "node", *_SKETCH],
-                    )
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), *facts], ["key", "size", "node", *_SKETCH])
 
     kind = docs.schema[0].dataType.simpleString()
-    return docs.mapInArrow(sign, f"signatures array<bigint>, key {kind}, size bigint, node bigint, {_SKETCH_FIELDS}")
+    return docs.mapInArrow(describe, f"key {kind}, size bigint, node bigint, {_SKETCH_FIELDS}")
 
 
-def _shared(nodes: DataFrame, wanted: HashFilter) -> DataFrame:
-    """Signature and node, for the signatures that more than one node may have."""
+def _unseen(names: np.ndarray, seen: set[int]) -> np.ndarray:
+    """True at the first place of every name that isn't in ``seen`` yet; adds them."""
+    new = np.isin(np.arange(len(names)), np.unique(names, return_index=True)[1])
+    new &= np.array([n not in seen for n in names.tolist()], bool)
+    seen.update(names[new].tolist())
+    return new
+
+
+def _signatures(texts: DataFrame, similar: float, shared: HashFilter | None = None) -> DataFrame:
+    """Signature and node, once for each task; given ``shared``, only signatures that may be in it.
+
+    ``weight`` is the number of the node's signatures among these.
+    """
 
-    def pick(batches):
+    def sign(batches):
+        seen: set[int] = set()
         for batch in batches:
-            lists = batch.column(0)
-            values = lists.flatten().to_numpy().view(np.uint64)
-            owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            some = wanted(values)
-            rows = pa.array(owner[some])
-            yield pa.RecordBatch.from_arrays([pa.array(values[some].view(np.int64)), batch.column(1).take(rows)], ["signature", "node"])
+            rolling = RollingHash()
+            with np.errstate(over="ignore"):
+                for _, _, data, offsets in slices(batch.column(0)):
+                    sets = ShingleSets(data, offsets, rolling)
+                    names = sets.names()
+                    text, values = sets.signatures(similar, _unseen(names, seen))
+                    if shared:
+                        some = shared(values)
+                        text, values = text[some], values[some]
+                    weight = np.bincount(text, minlength=sets.texts)[text]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values.view(np.int64)), pa.array(names[text].view(np.int64)), pa.array(weight)],
+                        ["signature", "node", "weight"],
+                    )
 
-    return nodes.select("signatures", "node").mapInArrow(pick, "signature bigint, node bigint")
+    return texts.mapInArrow(sign, "signature bigint, node bigint, weight bigint")
 
 
 def _alike(other: str, percent: int) -> Column:
@@ -179,10 +206,7 @@ def _sets(texts: DataFrame, wanted: HashFilter) -> DataFrame:
                 for _, _, data, offsets in slices(batch.column(0)):
                     sets = ShingleSets(data, offsets, rolling)
                     names = sets.names()
-                    new = wanted(names) & (sets.sizes > 0)
-                    new &= np.isin(np.arange(len(names)), np.unique(names, return_index=True)[1])
-                    new &= np.array([n not in seen for n in names.tolist()], bool)
-                    seen.update(names[new].tolist())
+                    new = _unseen(names, seen) & wanted(names) & (sets.sizes > 0)
                     some = new[sets.owner]
                     order = np.argsort(sets.owner[some], kind="stable")
                     place = np.cumsum(new) - 1
@@ -213,15 +237,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     columns are not read.
     """
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    nodes = freeze(_nodes(rows, percent / 100))
-    signed = nodes.select("node", F.explode("signatures").alias("signature"))
-    groups = signed.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    groups = freeze(groups.where("leader < last").drop("last"))
-    members = freeze(_shared(nodes, hash_filter(groups, "signature")).join(groups, "signature").distinct())
-    texts = rows.select("text")
+    texts, similar = rows.select("text"), percent / 100
+    nodes = freeze(_nodes(rows))
+    groups = _signatures(texts, similar).groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    groups = freeze(groups.where("low < high").select("signature"))
+    members = freeze(_signatures(texts, similar, hash_filter(groups, "signature")).join(groups, "signature").distinct())
     facts = nodes.select("node", "size", *_SKETCH).dropDuplicates(["node"]).join(members.select("node").distinct(), "node")
     facts = freeze(facts)
     others = facts.select([F.col(c).alias(f"other_{c}") for c in facts.columns])
+    leaders = members.groupBy("signature").agg(F.max(F.struct("weight", "node")).node.alias("leader"))
+    members = freeze(members.drop("weight").join(leaders, "signature"))
     stars = members.where("node <> leader").select("node", F.col("leader").alias("other_node")).distinct()
     stars = stars.join(facts, "node").join(others, "other_node").where(_alike("other_", percent))
     links = _links(stars.select(F.col("other_node").alias("a"), F.col("node").alias("b")), texts, percent)

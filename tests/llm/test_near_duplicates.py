@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from shopsight.llm.components import connected_components
-from shopsight.llm.near_duplicates import near_duplicates
+from shopsight.llm.near_duplicates import ShingleSets, near_duplicates
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -66,3 +68,30 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_linked_sets_always_share_a_signature():
+    rng = np.random.RandomState(5)
+    sizes, common = [], []
+    for _ in range(3000):
+        both = rng.randint(1, 120)
+        differing = int(both / 4 + 1e-9)
+        more = rng.randint(0, differing + 1)
+        sizes += [both + more, both + differing - more]
+        common.append(both)
+    sets = ShingleSets.__new__(ShingleSets)
+    sets.sizes, sets.texts = np.array(sizes), len(sizes)
+    sets.owner = np.repeat(np.arange(sets.texts), sets.sizes)
+    sets.hashes = rng.randint(1, 1 << 62, len(sets.owner)).astype(np.uint64)
+    start = np.concatenate([[0], np.cumsum(sets.sizes)])
+    for k, both in enumerate(common):
+        a, b = start[2 * k], start[2 * k + 1]
+        sets.hashes[b : b + both] = sets.hashes[a : a + both]
+    with np.errstate(over="ignore"):
+        text, values = sets.signatures(0.8, np.ones(sets.texts, bool))
+    found = [set() for _ in sizes]
+    for t, v in zip(text.tolist(), values.tolist(), strict=True):
+        found[t].add(v)
+    for k, both in enumerate(common):
+        equal = both == sizes[2 * k] == sizes[2 * k + 1]
+        assert equal or found[2 * k] & found[2 * k + 1], (both, sizes[2 * k : 2 * k + 2])
