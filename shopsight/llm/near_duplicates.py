@@ -160,10 +160,26 @@ def _unseen(names: np.ndarray, seen: set[int]) -> np.ndarray:
     return new
 
 
-def _signatures(texts: DataFrame, similar: float, shared: HashFilter | None = None) -> DataFrame:
+def _shared_signatures(texts: DataFrame, nodes: DataFrame, similar: float) -> DataFrame:
+    """The signatures that more than one node has.
+
+    A node of a single document gives each signature once, so counting tells
+    such nodes apart; only nodes of several documents travel with their names.
+    """
+    copied = hash_filter(nodes.groupBy("node").count().where("count > 1"), "node")
+    name = F.when(F.col("copied"), F.col("node"))
+    groups = _signatures(texts, similar, copied=copied).groupBy("signature").agg(
+        F.count("*").alias("rows"), F.count(name).alias("named"), F.min(name).alias("low"), F.max(name).alias("high")
+    )
+    single = F.col("rows") - F.col("named")
+    return groups.where((single > 1) | ((single > 0) & (F.col("named") > 0)) | (F.col("low") < F.col("high"))).select("signature")
+
+
+def _signatures(texts: DataFrame, similar: float, shared: HashFilter | None = None, copied: HashFilter | None = None) -> DataFrame:
     """Signature and node, once for each task; given ``shared``, only signatures that may be in it.
 
-    ``weight`` is the number of the node's signatures among these.
+    ``weight`` is the number of the node's signatures among these, ``copied``
+    whether the node may be in the filter of that name.
     """
 
     def sign(batches):
@@ -179,12 +195,13 @@ def _signatures(texts: DataFrame, similar: float, shared: HashFilter | None = No
                         some = shared(values)
                         text, values = text[some], values[some]
                     weight = np.bincount(text, minlength=sets.texts)[text]
+                    several = copied(names)[text] if copied else np.zeros(len(text), bool)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(values.view(np.int64)), pa.array(names[text].view(np.int64)), pa.array(weight)],
-                        ["signature", "node", "weight"],
+                        [pa.array(values.view(np.int64)), pa.array(names[text].view(np.int64)), pa.array(weight), pa.array(several)],
+                        ["signature", "node", "weight", "copied"],
                     )
 
-    return texts.mapInArrow(sign, "signature bigint, node bigint, weight bigint")
+    return texts.mapInArrow(sign, "signature bigint, node bigint, weight bigint, copied boolean")
 
 
 def _alike(other: str, percent: int) -> Column:
@@ -222,7 +239,8 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose sets are similar enough."""
     pairs = freeze(pairs.distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    sets = freeze(_sets(texts, hash_filter(ends, "node")))
+    # Both joins read one shuffle of the sets, which are by far the largest rows here.
+    sets = _sets(texts, hash_filter(ends, "node"))
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return freeze(both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
@@ -239,9 +257,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     texts, similar = rows.select("text"), percent / 100
     nodes = freeze(_nodes(rows))
-    groups = _signatures(texts, similar).groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    groups = freeze(groups.where("low < high").select("signature"))
-    members = freeze(_signatures(texts, similar, hash_filter(groups, "signature")).join(groups, "signature").distinct())
+    groups = freeze(_shared_signatures(texts, nodes, similar))
+    members = _signatures(texts, similar, hash_filter(groups, "signature")).drop("copied")
+    members = freeze(members.join(groups, "signature").distinct())
     facts = nodes.select("node", "size", *_SKETCH).dropDuplicates(["node"]).join(members.select("node").distinct(), "node")
     facts = freeze(facts)
     others = facts.select([F.col(c).alias(f"other_{c}") for c in facts.columns])
