@@ -22,7 +22,10 @@ same nodes share.
 Frequent passages can fill a partition of unrelated documents alike.  So every
 node carries a sketch: the parity of its shingles in ``SKETCH_BITS`` places.
 Two sketches differ in at most as many places as their sets differ in shingles,
-which rules out such pairs where they meet, before their sets are read.
+which rules out such pairs where they meet, before their sets are read.  In
+large sets most places even out, so the pairs that are left are then held against
+sketches that grow with the sets.  Only what passes both needs the sets themselves,
+by far the largest rows.
 """
 
 from __future__ import annotations
@@ -45,6 +48,13 @@ SPARE = 0.08
 # How often a set can be dealt again before it meets all others that were dealt as often.
 DEALS = 16
 SKETCH_BITS = 512
+# Signatures keep so many of their 64 bits; equal ones by chance only make sets meet that are then told apart.
+SIGNATURE_BITS = 48
+# Shingles whose signatures are counted together, in one task.
+SHARD_SHINGLES = 1 << 23
+# Signatures that a task holds before it sends them on.
+PACKED_SIGNATURES = 1 << 22
+_BELOW = np.uint64((1 << (64 - SIGNATURE_BITS)) - 1)
 _SKETCH = [f"s{k}" for k in range(SKETCH_BITS // 64)]
 _SKETCH_FIELDS = ", ".join(f"{c} bigint" for c in _SKETCH)
 
@@ -97,6 +107,18 @@ class ShingleSets:
         np.bitwise_xor.at(cells, self.owner * len(_SKETCH) + (place >> 6), np.uint64(1) << (place & 63).astype(np.uint64))
         return cells.reshape(self.texts, -1)
 
+    def wide_sketches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``sketches`` with two to four places a shingle: the text of each cell, and the cells.
+
+        Every set has a power of two of cells, so the sketch of a larger set folds to that of a smaller one.
+        """
+        n = 1 << np.ceil(np.log2(np.maximum(self.sizes / 32, 1))).astype(np.int64)
+        start = np.cumsum(n) - n
+        cells = np.zeros(int(n.sum()), np.uint64)
+        place = mix(self.hashes + np.uint64(2)).astype(np.int64)
+        np.bitwise_xor.at(cells, start[self.owner] + ((place >> 6) & (n[self.owner] - 1)), np.uint64(1) << (place & 63).astype(np.uint64))
+        return np.repeat(np.arange(self.texts), n), cells
+
     def signatures(self, similar: float, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Text and value of every signature of the ``wanted`` texts."""
         lows = _bands(int(self.sizes.max(initial=1)), similar)
@@ -128,7 +150,7 @@ class ShingleSets:
             text = np.flatnonzero(left)
             found.append((text, mix((tag[text] << 48).astype(np.uint64) + np.uint64(DEALS << 40))))
         text, values = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-        return text, values
+        return text, values & ~_BELOW
 
 
 def _lists(text: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
@@ -137,7 +159,7 @@ def _lists(text: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
 
 
 def _nodes(docs: DataFrame) -> DataFrame:
-    """Every document with the size, hash and sketch of its set."""
+    """Every document with the size, hash and sketches of its set."""
 
     def describe(batches):
         for batch in batches:
@@ -146,10 +168,11 @@ def _nodes(docs: DataFrame) -> DataFrame:
                 for first, last, data, offsets in slices(batch.column(1)):
                     sets = ShingleSets(data, offsets, rolling)
                     facts = [pa.array(sets.sizes), pa.array(sets.names().view(np.int64)), *map(pa.array, sets.sketches().view(np.int64).T.copy())]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), *facts], ["key", "size", "node", *_SKETCH])
+                    facts.append(_lists(*sets.wide_sketches(), sets.texts))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), *facts], ["key", "size", "node", *_SKETCH, "wide"])
 
     kind = docs.schema[0].dataType.simpleString()
-    return docs.mapInArrow(describe, f"key {kind}, size bigint, node bigint, {_SKETCH_FIELDS}")
+    return docs.mapInArrow(describe, f"key {kind}, size bigint, node bigint, {_SKETCH_FIELDS}, wide array<bigint>")
 
 
 def _unseen(names: np.ndarray, seen: set[int]) -> np.ndarray:
@@ -160,48 +183,95 @@ def _unseen(names: np.ndarray, seen: set[int]) -> np.ndarray:
     return new
 
 
+def _signed(batches, similar: float):
+    """The names of a task's sets, and text and value of the signatures of each distinct set once."""
+    seen: set[int] = set()
+    for batch in batches:
+        rolling = RollingHash()
+        for _, _, data, offsets in slices(batch.column(0)):
+            with np.errstate(over="ignore"):
+                sets = ShingleSets(data, offsets, rolling)
+                names = sets.names()
+                text, values = sets.signatures(similar, _unseen(names, seen))
+            yield names, text, values
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers with their bytes of equal weight together, compressed."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * count, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).reshape(-1)
+
+
 def _shared_signatures(texts: DataFrame, nodes: DataFrame, similar: float) -> DataFrame:
     """The signatures that more than one node has.
 
+    Tasks send them sorted, as differences, dealt to shards by their first bits.
     A node of a single document gives each signature once, so counting tells
-    such nodes apart; only nodes of several documents travel with their names.
+    such nodes apart; only signatures of nodes of several documents carry a mark
+    of their node.
     """
     copied = hash_filter(nodes.groupBy("node").count().where("count > 1"), "node")
-    name = F.when(F.col("copied"), F.col("node"))
-    groups = _signatures(texts, similar, copied=copied).groupBy("signature").agg(
-        F.count("*").alias("rows"), F.count(name).alias("named"), F.min(name).alias("low"), F.max(name).alias("high")
-    )
-    single = F.col("rows") - F.col("named")
-    return groups.where((single > 1) | ((single > 0) & (F.col("named") > 0)) | (F.col("low") < F.col("high"))).select("signature")
-
-
-def _signatures(texts: DataFrame, similar: float, shared: HashFilter | None = None, copied: HashFilter | None = None) -> DataFrame:
-    """Signature and node, once for each task; given ``shared``, only signatures that may be in it.
-
-    ``weight`` is the number of the node's signatures among these, ``copied``
-    whether the node may be in the filter of that name.
+    bits = 1 + int((nodes.agg(F.sum("size")).first()[0] or 0) // SHARD_SHINGLES).bit_length()
+    starts = np.arange(1, 1 << bits).astype(np.uint64) << np.uint64(64 - bits)
+    below = np.uint64(64 - SIGNATURE_BITS)
+
+    def pack(batches):
+        def rows(values: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+            order = np.argsort(values)
+            cuts = np.searchsorted(values[order], starts)
+            parts = [(k, v, m) for k, (v, m) in enumerate(zip(*(np.split(x[order], cuts) for x in (values, marks)), strict=True)) if len(v)]
+            steps = [_packed(np.diff(v >> below, prepend=np.uint64(0))) for _, v, _ in parts]
+            columns = [k for k, _, _ in parts], [len(v) for _, v, _ in parts], steps, [_packed(m) for _, _, m in parts]
+            kinds = pa.int64(), pa.int64(), pa.binary(), pa.binary()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["shard", "n", "steps", "marks"])
+
+        held, waiting = [], 0
+        for names, text, values in _signed(batches, similar):
+            with np.errstate(over="ignore"):
+                marks = np.where(copied(names)[text], mix(names[text] ^ values) >> below | np.uint64(1), np.uint64(0))
+            held.append((values, marks))
+            waiting += len(values)
+            if waiting >= PACKED_SIGNATURES:
+                yield rows(*map(np.concatenate, zip(*held, strict=True)))
+                held, waiting = [], 0
+        if waiting:
+            yield rows(*map(np.concatenate, zip(*held, strict=True)))
+
+    def shared(table: pa.Table) -> pa.Table:
+        parts = table.to_pylist()
+        values = np.concatenate([np.cumsum(_unpacked(p["steps"], p["n"]), dtype=np.uint64) for p in parts])
+        marks = np.concatenate([_unpacked(p["marks"], p["n"]) for p in parts])
+        order = np.argsort(values)
+        values, marks = values[order], marks[order]
+        first = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+        several = np.diff(first, append=len(values)) > 1
+        low, high = np.minimum.reduceat(marks, first), np.maximum.reduceat(marks, first)
+        found = values[first[several & ((low == 0) | (low < high))]] << below
+        return pa.table({"signature": pa.array(found.view(np.int64))})
+
+    packed = texts.mapInArrow(pack, "shard bigint, n bigint, steps binary, marks binary")
+    return packed.groupBy("shard").applyInArrow(shared, "signature bigint")
+
+
+def _signatures(texts: DataFrame, similar: float, shared: HashFilter) -> DataFrame:
+    """Signature and node, once for each task, of the signatures that may be in ``shared``.
+
+    ``weight`` is the number of the node's signatures among these.
     """
 
     def sign(batches):
-        seen: set[int] = set()
-        for batch in batches:
-            rolling = RollingHash()
-            with np.errstate(over="ignore"):
-                for _, _, data, offsets in slices(batch.column(0)):
-                    sets = ShingleSets(data, offsets, rolling)
-                    names = sets.names()
-                    text, values = sets.signatures(similar, _unseen(names, seen))
-                    if shared:
-                        some = shared(values)
-                        text, values = text[some], values[some]
-                    weight = np.bincount(text, minlength=sets.texts)[text]
-                    several = copied(names)[text] if copied else np.zeros(len(text), bool)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(values.view(np.int64)), pa.array(names[text].view(np.int64)), pa.array(weight), pa.array(several)],
-                        ["signature", "node", "weight", "copied"],
-                    )
+        for names, text, values in _signed(batches, similar):
+            some = shared(values)
+            text, values = text[some], values[some]
+            weight = np.bincount(text, minlength=len(names))[text]
+            columns = [pa.array(values.view(np.int64)), pa.array(names[text].view(np.int64)), pa.array(weight)]
+            yield pa.RecordBatch.from_arrays(columns, ["signature", "node", "weight"])
 
-    return texts.mapInArrow(sign, "signature bigint, node bigint, weight bigint, copied boolean")
+    return texts.mapInArrow(sign, "signature bigint, node bigint, weight bigint")
 
 
 def _alike(other: str, percent: int) -> Column:
@@ -212,6 +282,22 @@ def _alike(other: str, percent: int) -> Column:
     return close & (apart * (100 + percent) <= sizes * (100 - percent))
 
 
+def _halved(sketch: Column) -> Column:
+    half = (F.size(sketch) / 2).cast("int")
+    return F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def _still_alike(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """The different pairs ``a``, ``b`` whose wide sketches allow a link."""
+    ends = [facts.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("wide").alias(f"wide_{c}")) for c in ("a", "b")]
+    both = pairs.distinct().join(ends[0], "a").join(ends[1], "b")
+    # Sets of similar sizes have sketches of the same length, or one is twice as long.
+    a, b = F.col("wide_a"), F.col("wide_b")
+    a, b = F.when(F.size(a) > F.size(b), _halved(a)).otherwise(a), F.when(F.size(b) > F.size(a), _halved(b)).otherwise(b)
+    apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    return both.where(apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b")
+
+
 def _sets(texts: DataFrame, wanted: HashFilter) -> DataFrame:
     """Node and sorted shingles of the sets that may be wanted, once for each task."""
 
@@ -235,9 +321,9 @@ def _sets(texts: DataFrame, wanted: HashFilter) -> DataFrame:
     return texts.mapInArrow(collect, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, facts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose sets are similar enough."""
-    pairs = freeze(pairs.distinct())
+    pairs = freeze(_still_alike(pairs, facts, percent))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     # Both joins read one shuffle of the sets, which are by far the largest rows here.
     sets = _sets(texts, hash_filter(ends, "node"))
@@ -258,16 +344,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     texts, similar = rows.select("text"), percent / 100
     nodes = freeze(_nodes(rows))
     groups = freeze(_shared_signatures(texts, nodes, similar))
-    members = _signatures(texts, similar, hash_filter(groups, "signature")).drop("copied")
+    members = _signatures(texts, similar, hash_filter(groups, "signature"))
     members = freeze(members.join(groups, "signature").distinct())
-    facts = nodes.select("node", "size", *_SKETCH).dropDuplicates(["node"]).join(members.select("node").distinct(), "node")
-    facts = freeze(facts)
+    wide = nodes.select("node", "size", *_SKETCH, "wide").dropDuplicates(["node"]).join(members.select("node").distinct(), "node")
+    wide = freeze(wide)
+    facts = wide.drop("wide")
     others = facts.select([F.col(c).alias(f"other_{c}") for c in facts.columns])
     leaders = members.groupBy("signature").agg(F.max(F.struct("weight", "node")).node.alias("leader"))
     members = freeze(members.drop("weight").join(leaders, "signature"))
     stars = members.where("node <> leader").select("node", F.col("leader").alias("other_node")).distinct()
     stars = stars.join(facts, "node").join(others, "other_node").where(_alike("other_", percent))
-    links = _links(stars.select(F.col("other_node").alias("a"), F.col("node").alias("b")), texts, percent)
+    links = _links(stars.select(F.col("other_node").alias("a"), F.col("node").alias("b")), wide, texts, percent)
     joined = connected_components(links)
     # Whoever shares a signature without being joined yet.  Leaders have met everyone there, and
     # of signatures with the same nodes one is enough.
@@ -279,7 +366,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     others = placed.select("signature", *[F.col(c).alias(f"other_{c}") for c in placed.columns if c != "signature"])
     meet = (placed.signature == others.signature) & (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
     pairs = placed.join(others, meet & _alike("other_", percent)).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
-    more = _links(pairs, texts, percent)
+    more = _links(pairs, wide, texts, percent)
     joined = joined if more.isEmpty() else connected_components(links.union(more))
     smallest = nodes.where("size > 0").groupBy("node").agg(F.min("key").alias("key")).join(joined, "node")
     best = smallest.groupBy("component").agg(F.min("key").alias("component_id"))

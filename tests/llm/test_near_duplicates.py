@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from shopsight.llm.components import connected_components
-from shopsight.llm.near_duplicates import ShingleSets, near_duplicates
+from shopsight.llm.near_duplicates import ShingleSets, _nodes, _still_alike, near_duplicates
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -95,3 +95,22 @@ def test_linked_sets_always_share_a_signature():
     for k, both in enumerate(common):
         equal = both == sizes[2 * k] == sizes[2 * k + 1]
         assert equal or found[2 * k] & found[2 * k + 1], (both, sizes[2 * k : 2 * k + 2])
+
+
+def test_sets_of_texts_below_the_limit_are_not_read(spark):
+    # Made-up words: copies of a long text that share about 70 %, 74 % and 90 % of their shingles with it.
+    base = [f"w{k}" for k in range(4000)]
+    texts = [" ".join(f"e{share}-{k}" if k % 4000 >= 4000 * share else w for k, w in enumerate(base)) for share in (1, 0.82, 0.85, 0.95)]
+    nodes = _nodes(spark.createDataFrame(list(enumerate(texts)), "key long, text string"))
+    name = {r.key: r.node for r in nodes.collect()}
+    pairs = spark.createDataFrame([(name[0], name[k]) for k in (1, 2, 3, 3)], "a long, b long")
+    assert [tuple(r) for r in _still_alike(pairs, nodes, 80).collect()] == [(name[0], name[3])]
+
+
+def test_signatures_of_copies_count_once(spark):
+    # Made-up texts: a copied one that resembles nothing, and two copied ones that resemble each other.
+    words = [[f"{c}{k}" for k in range(60)] for c in "ab"]
+    texts = [" ".join(words[0])] * 3 + [" ".join(words[1])] * 2 + [" ".join([*words[1][:-1], "end"])] * 2
+    docs = list(enumerate(texts))
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    assert sorted(tuple(r) for r in near_duplicates(frame).collect()) == plain_groups(docs)
