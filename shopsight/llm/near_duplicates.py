@@ -51,9 +51,9 @@ SKETCH_BITS = 512
 # Signatures keep so many of their 64 bits; equal ones by chance only make sets meet that are then told apart.
 SIGNATURE_BITS = 48
 # Shingles whose signatures are counted together, in one task.
-SHARD_SHINGLES = 1 << 23
+SHARD_SHINGLES = 1 << 22
 # Signatures that a task holds before it sends them on.
-PACKED_SIGNATURES = 1 << 22
+PACKED_SIGNATURES = 1 << 21
 _BELOW = np.uint64((1 << (64 - SIGNATURE_BITS)) - 1)
 _SKETCH = [f"s{k}" for k in range(SKETCH_BITS // 64)]
 _SKETCH_FIELDS = ", ".join(f"{c} bigint" for c in _SKETCH)
