@@ -32,12 +32,22 @@ def merge_sheets(lines: DataFrame) -> DataFrame:
     """``lines`` without copies that another sheet delivers again.
 
     A line stays as often as the sheet with most copies of it has it, so
-    repeats within one sheet are kept.
+    repeats within one sheet are kept.  Copies have the same time, so only
+    lines of days that several sheets deliver are compared; the others stay
+    where they are.
     """
     columns = [c for c in lines.columns if c != "sheet"]
-    copies = lines.groupBy(*columns, "sheet").agg(F.count(F.lit(1)).alias("_copies"))
+    dated = lines.withColumn("_day", F.to_date("invoice_ts"))
+    sheets = dated.select("_day", "sheet").distinct().groupBy("_day").agg((F.count(F.lit(1)) > 1).alias("_shared"))
+    # One row for each day of the calendar.
+    days = F.broadcast(sheets.withColumnRenamed("_day", "_delivered"))
+    dated = dated.join(days, F.col("_day").eqNullSafe(F.col("_delivered")))
+    # Dealt by line once, for both counts.
+    shared = dated.where("_shared").select(*columns, "sheet").repartition(*columns)
+    copies = shared.groupBy(*columns, "sheet").agg(F.count(F.lit(1)).alias("_copies"))
     most = copies.groupBy(*columns).agg(F.max("_copies").alias("_copies"))
-    return most.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*columns)
+    merged = most.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*columns)
+    return dated.where("not _shared").select(*columns).unionByName(merged)
 
 
 def fact_orders(raw: DataFrame) -> DataFrame:

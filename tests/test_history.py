@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from shopsight.operators.warehouse import merge_sheets
 from shopsight.plans import history
 from shopsight.plans.customers import customer_tables
 from shopsight.sources.tables import read_invoice_lines, read_source
@@ -43,3 +45,15 @@ def test_sql_sees_tables_as_last_stored(spark, scratch_dir):
     for rows in (3, 5):
         spark.range(rows).write.mode("overwrite").parquet(f"{scratch_dir}/dim_product")
         assert history.query_tables(spark, scratch_dir, "select count(*) from dim_product").first()[0] == rows
+
+
+def test_only_days_of_several_sheets_are_compared(spark):
+    # Made up for the test: the sheets share the third day.
+    rows = [(f"{day}-{k}", dt.datetime(2024, 1, day, 9), sheet) for sheet, day in (("a", 1), ("a", 3), ("b", 3), ("b", 4)) for k in range(20)]
+    rows += [("3-0", dt.datetime(2024, 1, 3, 9), "b"), ("none", None, "a"), ("none", None, None), ("1-0", dt.datetime(2024, 1, 1, 9), "a")]
+    lines = spark.createDataFrame(rows, "invoice string, invoice_ts timestamp_ntz, sheet string").repartition(4)
+    got = merge_sheets(lines).withColumn("part", F.spark_partition_id()).collect()
+    want = Counter({f"{day}-{k}": 1 for day in (1, 3, 4) for k in range(20)}) + Counter(["3-0", "none", "1-0"])
+    assert Counter(r["invoice"] for r in got) == want
+    # Lines of the other days aren't dealt out anew: they still lie in all four partitions.
+    assert len({r["part"] for r in got if r["invoice"].startswith(("1-", "4-"))}) == 4
