@@ -90,14 +90,15 @@ def _path(store: str, *parts: str) -> str:
 def store_fact(fact: DataFrame, store: str) -> DataFrame:
     """Store the fact table partitioned by order month and return it.
 
-    Each task sorts its own lines by month and time before writing (no
-    shuffle: the partitioned writer sorts by month anyway), so readers prune
-    whole months on the partition column and row groups on ``invoice_ts``.
-    Raw lines arrive mostly in time order, so a task writes few months.
+    Lines are gathered by month, a large month in several tasks, and sorted by
+    time.  So a task sorts a bounded number of lines however well the raw files
+    are compressed, a month has few files, and readers prune whole months on
+    the partition column and row groups on ``invoice_ts``.
     """
     path = _path(store, "fact_orders")
     (
         fact.withColumn("order_month", month_start("invoice_ts"))
+        .hint("rebalance", "order_month")
         .sortWithinPartitions("order_month", "invoice_ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")  # months without lines go too

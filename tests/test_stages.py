@@ -10,6 +10,7 @@ import pytest
 
 from conftest import data_dir
 from shopsight.config import RunParams
+from shopsight.operators.warehouse import fact_orders
 from shopsight.plans import stages
 from shopsight.sources.tables import read_delivered_lines, read_source, read_table
 
@@ -81,3 +82,11 @@ def test_winback_export_is_sorted_with_header(spark, run):
     if rows:
         assert list(rows[0])[:3] == ["customer_id", "recency", "frequency"]
         assert list(rows[0])[-2:] == ["campaign", "campaign_note"]
+
+
+def test_a_month_of_many_tasks_has_few_fact_files(spark, scratch_dir):
+    raw = read_delivered_lines(spark, data_dir("sf0.001")).repartition(8)
+    fact = stages.store_fact(fact_orders(raw), scratch_dir)
+    assert fact.count() == fact_orders(raw).count()
+    months = glob.glob(f"{scratch_dir}/fact_orders/order_month=*")
+    assert months and all(len(glob.glob(f"{month}/*.parquet")) == 1 for month in months)
