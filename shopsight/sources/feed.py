@@ -120,9 +120,13 @@ def accepted(parsed: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Keep, per (till, payload), only the record with the smallest feed offset."""
+def first_deliveries(lines: DataFrame, tasks: int) -> DataFrame:
+    """Keep, per (till, payload), only the record with the smallest feed offset.
+
+    Lines are dealt to ``tasks`` by digest before they are sorted, so that no
+    task sorts more than its share.
+    """
     cols = [c for c in lines.columns if c != "digest"]
-    return lines.groupBy("digest").agg(
+    return lines.repartition(tasks, "digest").groupBy("digest").agg(
         F.min_by(F.struct(*cols), F.col("feed_offset")).alias("r")
     ).select("r.*", "digest")

@@ -162,6 +162,8 @@ _CUTOFFS = T.StructType(
 _STORED_RAW = T.StructType([*RAW_LINE_FIELDS, T.StructField("source", T.StringType()), T.StructField("epoch", T.LongType())])
 _READY = T.StructType([T.StructField("buckets", T.IntegerType())])
 LINES_PER_BUCKET = 5_000_000
+# Records whose first deliveries one task sorts out in memory.
+RECORDS_PER_TASK = 200_000
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -287,7 +289,8 @@ class FeedJob:
     def _process(self, spark: SparkSession, parsed: DataFrame, epoch: int) -> None:
         _overwrite(feed_parse.rejects(parsed), self.path("rejects", f"epoch={epoch}"))
         acc = feed_parse.accepted(parsed).withColumn("sale_month", month_start("invoice_ts"))
-        first = feed_parse.first_deliveries(acc).persist()
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(parsed.count() / RECORDS_PER_TASK))
+        first = feed_parse.first_deliveries(acc, tasks).persist()
         # The sale months of one batch: bounded by the calendar, not by the data.
         months = [r[0] for r in first.select("sale_month").distinct().collect()]
         seen = (

@@ -299,3 +299,11 @@ def test_text_beside_quotes_is_kept(spark):
     found = [(r.reason, r.description) for r in parsed(spark, [line.format(t) for t in texts])]
     kept = [(None, t) for t in ('"ab"cd', '"ab"cd"', 'ab"c"', '"', None, 'a"b', "a,b")]
     assert found == [*kept, ("field_count", '"a')]
+
+
+def test_first_deliveries_are_sorted_out_by_the_given_number_of_tasks(spark):
+    # Made up for the test: every digest comes three times.
+    lines = spark.range(300).selectExpr("id as feed_offset", "id % 7 as quantity", "cast(id % 100 as string) as digest").coalesce(1)
+    first = feed_parse.first_deliveries(lines, 5)
+    assert first.rdd.getNumPartitions() == 5
+    assert sorted(r["feed_offset"] for r in first.collect()) == list(range(100))
