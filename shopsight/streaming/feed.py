@@ -179,6 +179,9 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def _current(records: DataFrame) -> DataFrame:
     """``records`` without those that an earlier delivery has replaced."""
     replaced = records.where(F.col("replaces").isNotNull()).select(F.col("replaces").alias("feed_offset"))
+    if replaced.isEmpty():
+        # Files came in order: no need to move every record for the join.
+        return records
     return records.join(replaced, "feed_offset", "left_anti")
 
 

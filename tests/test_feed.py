@@ -21,7 +21,7 @@ import pytest
 from conftest import data_dir
 from shopsight.sources import feed as feed_parse
 from shopsight.sources.tables import read_invoice_lines
-from shopsight.streaming.feed import FeedJob
+from shopsight.streaming.feed import FeedJob, _current
 
 WS = re.compile(r"[ \t\n\x0b\f\r]*")
 
@@ -307,3 +307,11 @@ def test_first_deliveries_are_sorted_out_by_the_given_number_of_tasks(spark):
     first = feed_parse.first_deliveries(lines, 5)
     assert first.rdd.getNumPartitions() == 5
     assert sorted(r["feed_offset"] for r in first.collect()) == list(range(100))
+
+
+def test_records_in_order_are_not_joined_with_replaced_ones(spark):
+    # Made up for the test: record 1 replaces record 3.
+    records = spark.createDataFrame([(1, 3), (2, None), (3, None)], "feed_offset bigint, replaces bigint")
+    assert sorted(r["feed_offset"] for r in _current(records).collect()) == [1, 2]
+    in_order = records.where("replaces is null")
+    assert _current(in_order) is in_order
