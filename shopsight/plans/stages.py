@@ -81,6 +81,7 @@ GOLD_COLUMNS = [
 PREDICTION_COLUMNS = [*GOLD_COLUMNS, "prob_active", "expected_clv"]
 ESTIMATES = "reports/expected_value_parts"
 MASTER_COLUMNS = [*PREDICTION_COLUMNS, "campaign", "campaign_note"]
+LINES_PER_FACT_TASK = 500_000
 
 
 def _path(store: str, *parts: str) -> str:
@@ -90,15 +91,17 @@ def _path(store: str, *parts: str) -> str:
 def store_fact(fact: DataFrame, store: str) -> DataFrame:
     """Store the fact table partitioned by order month and return it.
 
-    Lines are gathered by month, a large month in several tasks, and sorted by
-    time.  So a task sorts a bounded number of lines however well the raw files
+    Lines are dealt by time to tasks of about ``LINES_PER_FACT_TASK`` lines and
+    sorted there.  So a task sorts a bounded number of lines however well they
     are compressed, a month has few files, and readers prune whole months on
     the partition column and row groups on ``invoice_ts``.
     """
     path = _path(store, "fact_orders")
+    tasks = max(1, -(-fact.count() // LINES_PER_FACT_TASK))
     (
         fact.withColumn("order_month", month_start("invoice_ts"))
-        .hint("rebalance", "order_month")
+        # Invoices part lines of the same time, which could be many.
+        .repartitionByRange(tasks, "invoice_ts", "invoice")
         .sortWithinPartitions("order_month", "invoice_ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")  # months without lines go too

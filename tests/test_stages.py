@@ -7,6 +7,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from shopsight.config import RunParams
@@ -90,3 +91,12 @@ def test_a_month_of_many_tasks_has_few_fact_files(spark, scratch_dir):
     assert fact.count() == fact_orders(raw).count()
     months = glob.glob(f"{scratch_dir}/fact_orders/order_month=*")
     assert months and all(len(glob.glob(f"{month}/*.parquet")) == 1 for month in months)
+
+
+def test_no_task_sorts_many_fact_lines(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(stages, "LINES_PER_FACT_TASK", 500)
+    # One busy minute, whose lines compress to almost nothing.
+    lines = spark.range(4000).selectExpr("concat('i', id div 10) AS invoice", "timestamp_ntz '2024-05-03 10:00:00' AS invoice_ts", "1L AS quantity")
+    fact = stages.store_fact(lines, scratch_dir)
+    sizes = [r["count"] for r in fact.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 1000
