@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.ngram_trie import TripleTrie, from_code, to_code
 from shopsight.llm.words import RollingHash, find_words, lower_table, mix, slices, spaced_words
-from shopsight.session import freeze
+from shopsight.session import freeze, shuffles_dropped
 from shopsight.sources.tables import read_source
 
 CHUNK_TOKENS = 1 << 21
@@ -43,11 +43,17 @@ END = np.uint64(0x1234567)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """Numbers, compressed with their bytes of equal weight together."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, count: int, kind) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, count * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+    if not count:
+        return np.zeros(0, kind)
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, count * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, count).T).view(kind).reshape(-1)
 
 
 def _chunks(docs: DataFrame, chunk_tokens: int) -> DataFrame:
@@ -57,8 +63,12 @@ def _chunks(docs: DataFrame, chunk_tokens: int) -> DataFrame:
         keys, held, sizes, hashes, waiting = [], [], [], [], 0
 
         def row():
-            words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-            packed = _packed(tokens.astype("<u4"))
+            words, tokens, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+            # Frequent words come first, so that most places are small numbers.
+            order = np.argsort(-counts)
+            rank = np.empty(len(order), "<u4")
+            rank[order] = np.arange(len(order))
+            words, packed = words[order], _packed(rank[tokens])
             columns = [pa.concat_arrays(keys)], [pa.concat_arrays(held)], [np.concatenate(sizes)], [words.tobytes()], [packed]
             kinds = pa.list_(keys[0].type), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["keys", "held", "sizes", "words", "tokens"])
@@ -83,29 +93,40 @@ def _chunks(docs: DataFrame, chunk_tokens: int) -> DataFrame:
     return docs.mapInArrow(gather, f"keys array<{kind}>, held array<boolean>, sizes array<bigint>, words binary, tokens binary")
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    distinct, place = np.unique(values, return_inverse=True)
+    return distinct, place.astype(np.int32)
+
+
 class _Chunk:
     """The tokens of a stored chunk, and the distinct words, pairs and triples it asks about."""
 
     def __init__(self, row: dict, shards: int) -> None:
         self.sizes = np.array(row["sizes"], np.int64)
         self.held = np.array(row["held"], bool)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = _unpacked(row["tokens"], int(self.sizes.sum()), "<u4").astype(np.int64)
+        words = np.frombuffer(row["words"], np.uint64)
+        self.words, place = np.unique(words, return_inverse=True)
+        # A chunk has far fewer than 2**31 tokens; smaller numbers halve the memory of a task.
+        self.tokens = place.astype(np.int32)[_unpacked(row["tokens"], int(self.sizes.sum()), "<u4")]
         end = np.searchsorted(self.words, END)
         # Every text ends with the end token, so the token before a text is one too.
-        self.before = np.concatenate([[end], self.tokens[:-1]])
-        short = self.words >> np.uint64(32)
-        self.pairs, self.pair_of = np.unique((short[self.before] << np.uint64(32)) | short[self.tokens], return_inverse=True)
+        self.before = np.concatenate([np.array([end], np.int32), self.tokens[:-1]])
+        self.short, short_of = np.unique((self.words >> np.uint64(32)).astype("<u4"), return_inverse=True)
+        pairs, self.pair_of = _distinct(short_of[self.before] * len(self.short) + short_of[self.tokens])
+        # The places of both words of a pair among the short hashes.
+        self.pair_words = (pairs // max(len(self.short), 1)).astype(np.int32), (pairs % max(len(self.short), 1)).astype(np.int32)
+        self.pairs = _joined(*(self.short[x] for x in self.pair_words))
         # The tokens with two words before them in their text.
         later = np.ones(len(self.tokens), bool)
         later[np.cumsum(self.sizes) - self.sizes] = False
-        self.later = np.flatnonzero(later)
-        triples, self.triple_of = np.unique(self.pair_of[self.later - 1] * len(self.words) + self.tokens[self.later], return_inverse=True)
-        self.contexts, self.last = self.pairs[triples // len(self.words)], short[triples % len(self.words)].astype("<u4")
+        self.later = np.flatnonzero(later).astype(np.int32)
+        triples, self.triple_of = _distinct(self.pair_of[self.later - 1] * np.int64(len(self.words)) + self.tokens[self.later])
+        self.context_of, self.last = (triples // len(self.words)).astype(np.int32), short_of[triples % len(self.words)].astype(np.int32)
         with np.errstate(over="ignore"):
             self.word_shard, self.pair_shard, self.triple_shard = (
-                (mix(x + np.uint64(1)) >> np.uint64(33)).astype(np.int64) % shards
-                for x in (self.words, self.pairs, mix(self.contexts) + self.last)
+                (mix(x + np.uint64(1)) >> np.uint64(33)).astype(np.int32) % np.int32(shards)
+                for x in (self.words, self.pairs, mix(self.pairs[self.context_of]) + self.short[self.last])
             )
 
     def asked(self, of_shard: np.ndarray):
@@ -116,16 +137,31 @@ class _Chunk:
         return {int(of_shard[g[0]]): g for g in groups}
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Numbers with their bytes of equal weight together, which compresses sorted and small ones."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
+
+
+def _small(values: np.ndarray) -> bytes:
+    """How many numbers there are, and the numbers packed."""
+    return len(values).to_bytes(4, "little") + _packed(values.astype("<u4"))
+
 
+def _from_small(data: bytes) -> np.ndarray:
+    return _unpacked(data[4:], int.from_bytes(data[:4], "little"), "<u4")
 
-def _from_planes(data: bytes, kind) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
+def _from_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(_from_small(data), dtype=np.int64)
 
-_ASKED = ["words", "word_counts", "pairs", "pair_counts", "contexts", "last", "triple_counts"]
+
+def _steps(values: np.ndarray) -> bytes:
+    """Numbers below 2**32 that mostly increase, as steps modulo 2**32."""
+    return _small(np.diff(values.astype(np.int64), prepend=0) & 0xFFFFFFFF)
+
+
+# Pairs and triples are places in ``names``, the short hashes of their words; first words increase, and are places
+# in the sorted names.
+_ASKED = ["words", "word_counts", "names", "pair_first", "pair_second", "pair_counts", "first", "second", "last", "triple_counts"]
 
 
 def _questions(chunks: DataFrame, shards: int) -> DataFrame:
@@ -140,13 +176,23 @@ def _questions(chunks: DataFrame, shards: int) -> DataFrame:
                 pair_counts = np.bincount(chunk.pair_of[learned], minlength=len(chunk.pairs))
                 triple_counts = np.bincount(chunk.triple_of[learned[chunk.later]], minlength=len(chunk.last))
                 words, pairs, triples = (chunk.asked(x) for x in (chunk.word_shard, chunk.pair_shard, chunk.triple_shard))
-                none = np.zeros(0, np.int64)
+                none, place = np.zeros(0, np.int64), np.zeros(len(chunk.short), np.int64)
                 for shard in sorted({*words, *pairs, *triples}):
                     w, p, t = (x.get(shard, none) for x in (words, pairs, triples))
+                    context = chunk.context_of[t]
+                    used = [x[k] for k in (p, context) for x in chunk.pair_words] + [chunk.last[t]]
+                    times = np.bincount(np.concatenate(used), minlength=len(chunk.short))
+                    names = np.flatnonzero(times)
+                    place[names] = np.arange(len(names))
+                    pair_first, first = place[used[0]], place[used[2]]
+                    # Words that occur about twice as often come earlier, so that most places are small numbers.
+                    names = names[np.argsort(-np.log2(times[names]).astype(np.int64), kind="stable")]
+                    place[names] = np.arange(len(names))
+                    pair_second, second, last = (place[used[k]] for k in (1, 3, 4))
                     asked = [
-                        chunk.words[w].tobytes(), word_counts[w].astype("<u4").tobytes(),
-                        _planes(chunk.pairs[p]), _planes(pair_counts[p].astype("<u4")),
-                        _planes(chunk.contexts[t]), chunk.last[t].tobytes(), _planes(triple_counts[t].astype("<u4")),
+                        chunk.words[w].tobytes(), _small(word_counts[w]), _steps(chunk.short[names]),
+                        _steps(pair_first), _small(pair_second), _small(pair_counts[p]),
+                        _steps(first), _small(second), _small(last), _small(triple_counts[t]),
                     ]
                     kinds = [pa.int64(), pa.int64(), *[pa.binary()] * len(asked)]
                     yield pa.RecordBatch.from_arrays([pa.array([f], t) for f, t in zip([shard, row["chunk"], *asked], kinds, strict=True)], ["shard", "chunk", *_ASKED])
@@ -162,12 +208,15 @@ def _answers(questions: DataFrame, learned_tokens: int) -> DataFrame:
         times = np.bincount(back, np.concatenate(counts), len(distinct)).astype(np.int64)
         return distinct, times, np.split(back, np.cumsum([len(k) for k in keys])[:-1])
 
-    def triple_codes(rows: list[dict]) -> list[np.ndarray]:
-        last = [np.frombuffer(r["last"], "<u4") for r in rows]
-        contexts, place = np.unique(np.concatenate([_from_planes(r["contexts"], np.uint64) for r in rows]), return_inverse=True)
-        triples = (place.astype(np.uint64) << np.uint64(32)) | np.concatenate(last)
+    def pairs_of(rows: list[dict], names: list[np.ndarray], first: str, second: str) -> list[np.ndarray]:
+        return [_joined(np.sort(short)[_from_steps(r[first])], short[_from_small(r[second])]) for r, short in zip(rows, names, strict=True)]
+
+    def triple_codes(rows: list[dict], names: list[np.ndarray]) -> list[np.ndarray]:
+        last = [short[_from_small(r["last"])] for r, short in zip(rows, names, strict=True)]
+        contexts, place = np.unique(np.concatenate(pairs_of(rows, names, "first", "second")), return_inverse=True)
+        triples = _joined(place, np.concatenate(last))
         triples = np.split(triples, np.cumsum([len(x) for x in last])[:-1])
-        triples, totals, by_chunk = total(triples, [_from_planes(r["triple_counts"], "<u4") for r in rows])
+        triples, totals, by_chunk = total(triples, [_from_small(r["triple_counts"]) for r in rows])
         pairs, words = contexts[(triples >> np.uint64(32)).astype(np.int64)], triples & np.uint64(0xFFFFFFFF)
         learned = totals > 0
         trie = TripleTrie(TripleTrie.pack(pairs[learned], words[learned], to_code(totals[learned] / learned_tokens)))
@@ -176,8 +225,9 @@ def _answers(questions: DataFrame, learned_tokens: int) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        _, word_totals, by_chunk = total([np.frombuffer(r["words"], np.uint64) for r in rows], [np.frombuffer(r["word_counts"], "<u4") for r in rows])
-        _, pair_totals, pairs_by_chunk = total([_from_planes(r["pairs"], np.uint64) for r in rows], [_from_planes(r["pair_counts"], "<u4") for r in rows])
+        names = [_from_steps(r["names"]).astype(np.uint32) for r in rows]
+        _, word_totals, by_chunk = total([np.frombuffer(r["words"], np.uint64) for r in rows], [_from_small(r["word_counts"]) for r in rows])
+        _, pair_totals, pairs_by_chunk = total(pairs_of(rows, names, "pair_first", "pair_second"), [_from_small(r["pair_counts"]) for r in rows])
         vocabulary = [int((word_totals > 0).sum()), *[0] * (len(rows) - 1)]
         return pa.table(
             {
@@ -185,7 +235,7 @@ def _answers(questions: DataFrame, learned_tokens: int) -> DataFrame:
                 "shard": table["shard"],
                 "words": pa.array([_packed(word_totals[b]) for b in by_chunk], pa.binary()),
                 "pairs": pa.array([_packed(pair_totals[b]) for b in pairs_by_chunk], pa.binary()),
-                "triples": pa.array([_packed(codes) for codes in triple_codes(rows)], pa.binary()),
+                "triples": pa.array([_packed(codes) for codes in triple_codes(rows, names)], pa.binary()),
                 "vocabulary": pa.array(vocabulary, pa.int64()),
             }
         )
@@ -214,7 +264,9 @@ def score_documents(
     everything = F.aggregate("sizes", F.lit(0).cast("long"), lambda s, x: s + x)
     n, tokens = chunks.agg(F.sum(learned), F.sum(everything)).first()
     n, shards = n or 0, max(1, -(-(tokens or 0) // shard_pairs))
-    answers = freeze(_answers(_questions(chunks, shards), max(n, 1)))
+    with shuffles_dropped(docs.sparkSession):
+        answers = _answers(_questions(chunks, shards), max(n, 1))
+    answers = freeze(answers)
     vocabulary = answers.agg(F.sum("vocabulary")).first()[0] or 0
     all_tokens = n + FLOOR * (vocabulary + 1)
 

@@ -11,8 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shopsight.llm import language_model
 from shopsight.llm.language_model import PRIOR, document_scores, score_documents
 from shopsight.llm.ngram_trie import Increasing, PairTrie, TripleTrie, from_code, to_code
+from shopsight.session import SHUFFLE_CLEANUP_CONF, shuffles_dropped
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -93,3 +95,17 @@ def test_triples_are_found_below_their_pairs():
     trie = TripleTrie(TripleTrie.pack(pairs[held], words[held], codes[held]))
     assert (trie.find(pairs, words) == codes).all()
     assert not TripleTrie(TripleTrie.pack(pairs[:0], words[:0], codes[:0])).find(pairs, words).any()
+
+
+def test_questions_take_few_bytes(spark):
+    rng = np.random.RandomState(7)
+    # Made-up texts with as few frequent and as many rare words as real ones.
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 2000) % 50_000) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").coalesce(1).withColumn("held", F.lit(False))
+    chunks = language_model._chunks(docs.select("key", "held", "text"), 10**6).withColumn("chunk", F.lit(0).cast("long"))
+    sizes = [sum(len(r[c]) for c in language_model._ASKED) for r in language_model._questions(chunks, 4).collect()]
+    assert sum(sizes) < 10 * 50 * 2001
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    with shuffles_dropped(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == before
