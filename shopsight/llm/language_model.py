@@ -36,6 +36,8 @@ from shopsight.sources.tables import read_source
 
 CHUNK_TOKENS = 1 << 21
 SHARD_PAIRS = 3_000_000
+# What a shard sorts at once, which bounds the memory of its task.
+KEYS_AT_ONCE = 400_000
 PRIOR = 200.0
 FLOOR = 0.1
 # Stands for the end of a text, and so for what precedes the first word.
@@ -200,43 +202,69 @@ def _questions(chunks: DataFrame, shards: int) -> DataFrame:
     return chunks.mapInArrow(ask, f"shard bigint, chunk bigint, {', '.join(f'{c} binary' for c in _ASKED)}")
 
 
+def _parts(keys: np.ndarray):
+    """The places of about ``KEYS_AT_ONCE`` keys at a time; equal keys come together."""
+    parts = -(-len(keys) // KEYS_AT_ONCE)
+    with np.errstate(over="ignore"):
+        part = ((mix(keys) >> np.uint64(33)) % np.uint64(max(parts, 1))).astype(np.uint32)
+    for k in range(parts):
+        yield np.flatnonzero(part == k)
+
+
+def _totals(keys: np.ndarray, packed_counts: list[bytes]) -> tuple[np.ndarray, int]:
+    """For every key the sum of the counts of its equals, and how many distinct keys have any."""
+    counts, found, known = np.concatenate([_from_small(c) for c in packed_counts]), np.zeros(len(keys), np.int64), 0
+    for at in _parts(keys):
+        distinct, back = np.unique(keys[at], return_inverse=True)
+        totals = np.bincount(back, counts[at], len(distinct)).astype(np.int64)
+        found[at] = totals[back]
+        known += int((totals > 0).sum())
+    return found, known
+
+
 def _answers(questions: DataFrame, learned_tokens: int) -> DataFrame:
     """What the shards know about the words, pairs and triples of each chunk; ``vocabulary`` counts a shard's words once."""
 
-    def total(keys: list[np.ndarray], counts: list[np.ndarray]):
-        distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
-        times = np.bincount(back, np.concatenate(counts), len(distinct)).astype(np.int64)
-        return distinct, times, np.split(back, np.cumsum([len(k) for k in keys])[:-1])
-
-    def pairs_of(rows: list[dict], names: list[np.ndarray], first: str, second: str) -> list[np.ndarray]:
-        return [_joined(np.sort(short)[_from_steps(r[first])], short[_from_small(r[second])]) for r, short in zip(rows, names, strict=True)]
-
-    def triple_codes(rows: list[dict], names: list[np.ndarray]) -> list[np.ndarray]:
-        last = [short[_from_small(r["last"])] for r, short in zip(rows, names, strict=True)]
-        contexts, place = np.unique(np.concatenate(pairs_of(rows, names, "first", "second")), return_inverse=True)
-        triples = _joined(place, np.concatenate(last))
-        triples = np.split(triples, np.cumsum([len(x) for x in last])[:-1])
-        triples, totals, by_chunk = total(triples, [_from_small(r["triple_counts"]) for r in rows])
-        pairs, words = contexts[(triples >> np.uint64(32)).astype(np.int64)], triples & np.uint64(0xFFFFFFFF)
-        learned = totals > 0
-        trie = TripleTrie(TripleTrie.pack(pairs[learned], words[learned], to_code(totals[learned] / learned_tokens)))
-        codes = trie.find(pairs, words)
-        return [codes[b] for b in by_chunk]
+    def pairs_of(rows: list[dict], names: list[np.ndarray], first: str, second: str) -> np.ndarray:
+        return np.concatenate([_joined(np.sort(short)[_from_steps(r[first])], short[_from_small(r[second])]) for r, short in zip(rows, names, strict=True)])
+
+    def triple_codes(rows: list[dict], names: list[np.ndarray]) -> np.ndarray:
+        contexts = pairs_of(rows, names, "first", "second")
+        last = np.concatenate([short[_from_small(r["last"])] for r, short in zip(rows, names, strict=True)])
+        counts = np.concatenate([_from_small(r["triple_counts"]) for r in rows])
+        codes = np.zeros(len(last), np.uint8)
+        with np.errstate(over="ignore"):
+            keys = mix(contexts) + last
+        for at in _parts(keys):
+            pairs, place = np.unique(contexts[at], return_inverse=True)
+            triples, back = np.unique(_joined(place, last[at]), return_inverse=True)
+            totals = np.bincount(back, counts[at], len(triples)).astype(np.int64)
+            before, words = pairs[(triples >> np.uint64(32)).astype(np.int64)], triples & np.uint64(0xFFFFFFFF)
+            learned = totals > 0
+            trie = TripleTrie(TripleTrie.pack(before[learned], words[learned], to_code(totals[learned] / learned_tokens)))
+            codes[at] = trie.find(before, words)[back]
+        return codes
+
+    def by_chunk(values: np.ndarray, rows: list[dict], counts: str) -> pa.Array:
+        """The values of each chunk, packed; a chunk has as many as it sent ``counts``."""
+        ends = np.cumsum([int.from_bytes(r[counts][:4], "little") for r in rows])
+        return pa.array([_packed(x) for x in np.split(values, ends[:-1])], pa.binary())
 
     def answer(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         names = [_from_steps(r["names"]).astype(np.uint32) for r in rows]
-        _, word_totals, by_chunk = total([np.frombuffer(r["words"], np.uint64) for r in rows], [_from_small(r["word_counts"]) for r in rows])
-        _, pair_totals, pairs_by_chunk = total(pairs_of(rows, names, "pair_first", "pair_second"), [_from_small(r["pair_counts"]) for r in rows])
-        vocabulary = [int((word_totals > 0).sum()), *[0] * (len(rows) - 1)]
+        words, known = _totals(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows]), [r["word_counts"] for r in rows])
+        words = by_chunk(words, rows, "word_counts")
+        pairs, _ = _totals(pairs_of(rows, names, "pair_first", "pair_second"), [r["pair_counts"] for r in rows])
+        pairs = by_chunk(pairs, rows, "pair_counts")
         return pa.table(
             {
                 "chunk": table["chunk"],
                 "shard": table["shard"],
-                "words": pa.array([_packed(word_totals[b]) for b in by_chunk], pa.binary()),
-                "pairs": pa.array([_packed(pair_totals[b]) for b in pairs_by_chunk], pa.binary()),
-                "triples": pa.array([_packed(codes) for codes in triple_codes(rows, names)], pa.binary()),
-                "vocabulary": pa.array(vocabulary, pa.int64()),
+                "words": words,
+                "pairs": pairs,
+                "triples": by_chunk(triple_codes(rows, names), rows, "triple_counts"),
+                "vocabulary": pa.array([known, *[0] * (len(rows) - 1)], pa.int64()),
             }
         )
 

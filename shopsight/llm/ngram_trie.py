@@ -56,6 +56,9 @@ class Increasing:
 
     def successor(self, wanted: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The first place in ``first:end`` whose number is at least the wanted one, else ``end``."""
+        if len(wanted) > self.size // 16:
+            # Reading all numbers once takes less time than so many searches of their own.
+            return np.clip(np.searchsorted(self[np.arange(self.size)], wanted), first, end)
         first, end = first.copy(), end.copy()
         while (open_ := np.flatnonzero(first < end)).size:
             middle = (first[open_] + end[open_]) >> 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -109,3 +110,30 @@ def test_questions_take_few_bytes(spark):
     with shuffles_dropped(spark):
         assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == "true"
     assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == before
+
+
+class _Asked:
+    """Stands for grouped questions and hands back the function that answers one group."""
+
+    def groupBy(self, _):
+        return self
+
+    def applyInArrow(self, answer, _):
+        return answer
+
+
+def test_a_shard_is_answered_in_little_memory(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "KEYS_AT_ONCE", 20_000, raising=False)
+    rng = np.random.RandomState(8)
+    # Made-up texts of mostly different triples.
+    texts = [" ".join(f"w{n}" for n in rng.randint(0, 2000, 10_000)) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").coalesce(1).withColumn("held", F.lit(False))
+    chunks = language_model._chunks(docs.select("key", "held", "text"), 10**5).withColumn("chunk", F.monotonically_increasing_id())
+    questions = language_model._questions(chunks, 1).toArrow()
+    answer = language_model._answers(_Asked(), 300_030)
+    tracemalloc.start()
+    answers = answer(questions)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert answers["vocabulary"].to_pylist()[0] == 2001
+    assert peak < 90 * 300_030
