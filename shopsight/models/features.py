@@ -32,7 +32,8 @@ from shopsight.operators.ranking import order_statistics
 
 TRAIN, TEST = "train", "test"
 FEATURES = "features"
-ROWS_PER_TRAINING_PARTITION = 100_000
+# A forest of 200 trees takes several seconds a level for this many customers.
+ROWS_PER_TRAINING_PARTITION = 25_000
 
 
 def model_inputs(gold: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopsight.config import ChurnParams, SpendParams
 from shopsight.functions.rules import PERSONA_RULES
 from shopsight.models import churn, spend
-from shopsight.models.features import TEST, model_inputs, preprocessing, random_split, stratified_split
+from shopsight.models.features import TEST, model_inputs, preprocessing, random_split, stratified_split, training_frame
 
 PERSONAS = [rule[-1] for rule in PERSONA_RULES]
 UNSEEN = "Others / Need Attention"
@@ -149,3 +149,11 @@ def test_saved_models_score_the_same(spark, churn_result, spend_result, planted,
     s1 = spend.predict_spend(scomp.models[scomp.best], planted, ["customer_id"]).collect()
     s2 = {r["customer_id"]: r["predicted_spend"] for r in spend.predict_spend(loaded_spend, planted, ["customer_id"]).collect()}
     assert all(r["predicted_spend"] == pytest.approx(s2[r["customer_id"]], rel=1e-12) for r in s1)
+
+
+def test_large_training_sets_spread_over_many_tasks(spark):
+    frame = training_frame(spark.range(90_000))
+    assert frame.rdd.getNumPartitions() == 4
+    assert frame.count() == 90_000
+    frame.unpersist()
+    assert training_frame(spark.range(500)).unpersist().rdd.getNumPartitions() == 1
